@@ -46,18 +46,22 @@ def _check_support(min_support: float) -> None:
 
 def weighted_patterns(pairs: DataFrame, tid: str, item: str, min_support: float,
                       weights: DataFrame | None = None, weight: str = "weight",
-                      group_by: list[str] | tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+                      group_by: list[str] | tuple[str, ...] = (),
+                      min_count: float | None = None) -> tuple[DataFrame, DataFrame]:
     """Steps 1 and 2: ``(patterns, thresholds)``.
 
     ``patterns``: ``(groups..., items, w)`` with ``items`` the ascending
     frequent items of a set of transactions (possibly empty) and ``w`` their
-    number.  ``thresholds``: ``(groups..., n, min_count)``.
+    number.  ``thresholds``: ``(groups..., n, min_count)``; ``min_count``, when
+    given, replaces ``n * min_support`` as the absolute threshold.
     """
     _check_support(min_support)
     groups = list(group_by)
+    if weights is None and groups:
+        raise ValueError("group_by needs a weights table that carries the group columns")
     distinct_pairs = pairs.select(tid, item).distinct()
     if weights is None:
-        wp = distinct_pairs.select(*[F.lit(0).alias(g) for g in groups or ["_g"]], tid, item, F.lit(1).cast("bigint").alias("_w"))
+        wp = distinct_pairs.select(F.lit(0).alias("_g"), tid, item, F.lit(1).cast("bigint").alias("_w"))
     else:
         wsel = weights.select(*groups, tid, F.col(weight).cast("bigint").alias("_w"))
         if not groups:
@@ -67,7 +71,8 @@ def weighted_patterns(pairs: DataFrame, tid: str, item: str, min_support: float,
 
     per_tid = wp.groupBy(*keys, tid).agg(F.first("_w").alias("_w"))
     n = per_tid.groupBy(*keys).agg(F.sum("_w").alias("n"))
-    thresholds = n.select(*keys, "n", (F.col("n").cast("double") * F.lit(float(min_support))).alias("min_count"))
+    limit = F.lit(float(min_count)) if min_count is not None else F.col("n").cast("double") * F.lit(float(min_support))
+    thresholds = n.select(*keys, "n", limit.alias("min_count"))
 
     item_support = wp.groupBy(*keys, item).agg(F.sum("_w").alias("_s"))
     frequent = item_support.join(thresholds, keys).filter(F.col("_s").cast("double") >= F.col("min_count"))
@@ -86,9 +91,11 @@ def _broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
 
 def frequent_itemsets(pairs: DataFrame, *, tid: str, item: str, min_support: float,
                       max_size: int | None = None, weights: DataFrame | None = None,
-                      weight: str = "weight", group_by: list[str] | tuple[str, ...] = ()) -> DataFrame:
+                      weight: str = "weight", group_by: list[str] | tuple[str, ...] = (),
+                      min_count: float | None = None) -> DataFrame:
     """All sets of 1 to ``max_size`` items (any size when ``None``) contained
-    in at least ``N * min_support`` weighted transactions of their group.
+    in at least ``N * min_support`` weighted transactions of their group
+    (or in ``min_count``, when given).
 
     Returns ``(groups..., items, support)`` with ``items`` ascending.
     """
@@ -96,9 +103,10 @@ def frequent_itemsets(pairs: DataFrame, *, tid: str, item: str, min_support: flo
         raise ValueError("max_size must be at least 1")
     groups = list(group_by)
     keys = groups or ["_g"]
-    patterns, thresholds = weighted_patterns(pairs, tid, item, min_support, weights, weight, groups)
+    patterns, thresholds = weighted_patterns(pairs, tid, item, min_support, weights, weight, groups, min_count)
     patterns = materialize(patterns.filter(F.size("items") > 0))
     thresholds = materialize(thresholds)
+    thresholds = _broadcast_if_small(thresholds.select(*keys, "min_count"), thresholds.count())
 
     singles = patterns.select(*keys, "w", F.explode("items").alias("_x"))
     level = singles.groupBy(*keys, "_x").agg(F.sum("w").alias("support")).select(
@@ -115,7 +123,7 @@ def frequent_itemsets(pairs: DataFrame, *, tid: str, item: str, min_support: flo
             F.explode(F.filter("items", lambda y: y > F.element_at("set", -1))).alias("_x"),
         ).select(*keys, "items", "w", F.concat("set", F.array("_x")).alias("set"))
         counted = cand.groupBy(*keys, "set").agg(F.sum("w").alias("support"))
-        frequent = counted.join(F.broadcast(thresholds.select(*keys, "min_count")) if not groups else thresholds.select(*keys, "min_count"), keys)
+        frequent = counted.join(thresholds, keys)
         frequent = materialize(
             frequent.filter(F.col("support").cast("double") >= F.col("min_count")).select(*keys, "set", "support"))
         found = frequent.count()

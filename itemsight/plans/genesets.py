@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from itemsight.functions.itemsets import contains_all
 from itemsight.operators import aggregations as agg
+from itemsight.operators import approximate
 from itemsight.operators import filters as flt
 from itemsight.operators import generators as gen
 from itemsight.operators import joins
@@ -194,6 +195,40 @@ def cohort_gene_rules(spark: SparkSession, folder: str, min_support: float = MIN
     return association_rules(sets, min_confidence)
 
 
+def approx_frequent_gene_sets(spark: SparkSession, folder: str, min_support: float = MIN_SUPPORT,
+                              max_size: int = MAX_SIZE, eps: float = 0.01, delta: float = 0.01,
+                              seed: int = 17) -> DataFrame:
+    """Frequent gene sets of the cohort with estimated supports.
+
+    The exact number of transactions N, the largest weight of one patient
+    and the number of over-expressed genes are counted first (light
+    aggregates, no gene pairs).  They fix the share of patients to keep
+    (``approximate.sample_rate_for_itemsets``); the sampled patients are
+    mined with the threshold ``min_support * N`` scaled to the sample, and
+    supports are scaled back.  Every set with support at least
+    ``(min_support + eps) N`` is then returned, none below
+    ``(min_support - eps) N``, and every estimate is within ``eps N``, with
+    probability ``1 - delta``.  When the bound needs all patients the result
+    is exact.
+    """
+    over_rows = flt.filter_overexpressed(readers.read_expression(spark, folder))
+    weights = cohort_weights(spark, folder)
+    with_basket = weights.join(over_rows.select("patient_id").distinct(), "patient_id", "left_semi")
+    stats = with_basket.agg(F.sum("weight").alias("n"), F.max("weight").alias("w")).first()
+    n, w = (stats["n"] or 0), (stats["w"] or 1)
+    n_items = over_rows.select("gene_id").distinct().count()
+    rate = approximate.sample_rate_for_itemsets(n, w, n_items, max_size, eps, delta)
+    if rate >= 1.0:
+        return frequent_gene_sets(spark, folder, min_support, max_size)
+    pairs = approximate.hash_sample(over_rows.select("patient_id", "gene_id"), "patient_id", rate, seed).distinct()
+    sampled_weights = approximate.hash_sample(weights, "patient_id", rate, seed)
+    sets = mining.frequent_itemsets(pairs, tid="patient_id", item="gene_id", min_support=min_support,
+                                    max_size=max_size, weights=sampled_weights,
+                                    min_count=float(min_support) * n * rate)
+    estimated = sets.select("items", F.round(F.col("support") / F.lit(rate)).cast("bigint").alias("support"))
+    return estimated.orderBy(F.col("support").desc(), F.col("items").asc())
+
+
 # --------------------------------------------------------------------------
 # SQL statements of the same results
 # --------------------------------------------------------------------------

@@ -8,10 +8,13 @@ user rates cost one partial row per task, not one row per rating.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemsight.operators import aggregations as agg
+from itemsight.operators import approximate
 from itemsight.operators import generators as gen
 from itemsight.operators import joins
 from itemsight.operators import mining
@@ -206,6 +209,39 @@ def movie_association_rules(spark: SparkSession, folder: str, min_support: float
     return double_rules(frequent_movie_sets(spark, folder, min_support, max_size), min_confidence)
 
 
+# Catalog entries are broadcast to the ratings scan only when counted at or
+# below this many rows.
+BROADCAST_ENTRY_ROWS = 2_000_000
+
+
+def approx_genre_top_movies(spark: SparkSession, folder: str, k: int = 5, eps: float = 0.001) -> DataFrame:
+    """Approximate k most-rated entries per genre with estimated counts.
+
+    Every rating is weighted by the number of identical catalog entries of
+    its movie in each genre and fed into per-genre Misra-Gries summaries
+    with ``ceil(1/eps)`` counters, built per partition and merged.  Each
+    estimate is at most ``eps * n_g`` below the entry's true count (n_g: the
+    genre's total), deterministically, so the returned entries are within
+    ``eps * n_g`` of the true k-th count.  No per-movie shuffle of the
+    ratings is needed: the catalog side is broadcast when its size is
+    checked small, and only bounded summaries move.
+    """
+    entries = genre_entries(spark, folder).groupBy("genre", "movie_id", "title").agg(
+        F.count(F.lit(1)).alias("mult"))
+    entry_rows = entries.count()
+    side = F.broadcast(entries) if entry_rows <= BROADCAST_ENTRY_ROWS else entries
+    ratings = readers.read_rating_keys(spark, folder)
+    weighted = ratings.join(side, "movie_id")
+    counters = int(math.ceil(1.0 / eps))
+    summary = approximate.misra_gries(weighted, ["genre"], ["movie_id", "title"], "mult", counters)
+    per_entry = summary.join(entries, ["genre", "movie_id", "title"]).select(
+        "genre", "movie_id", "title", "mult", (F.col("count") / F.col("mult")).cast("bigint").alias("rating_count"))
+    copies = per_entry.select("genre", "movie_id", "title", "rating_count",
+                              F.explode(F.array_repeat(F.lit(0), F.least(F.col("mult"), F.lit(k)).cast("int"))).alias("_c"))
+    ranked = top_k_op(copies, "genre", ENTRY_ORDER, k)
+    return ranked.select("genre", F.col("rank").cast("int").alias("rank"), "movie_id", "title", "rating_count")
+
+
 # --------------------------------------------------------------------------
 # SQL statements of the same results
 # --------------------------------------------------------------------------
