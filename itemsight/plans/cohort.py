@@ -59,11 +59,25 @@ def select_cohort(spark: SparkSession, folder: str, diseases=CANCERS) -> DataFra
 
 
 def _pairs_and_markers(spark: SparkSession, folder: str, gene_id: int, cutoff: float, diseases):
-    pairs = readers.cancer_pairs(readers.read_patients(spark, folder), diseases)
-    markers = flt.filter_marker_gene(readers.read_expression(spark, folder), gene_id, cutoff).select("patient_id")
+    return _split(readers.read_expression(spark, folder), readers.read_patients(spark, folder), gene_id, cutoff, diseases)
+
+
+def _split(expression: DataFrame, patients: DataFrame, gene_id: int, cutoff: float, diseases):
+    pairs = readers.cancer_pairs(patients, diseases)
+    markers = flt.filter_marker_gene(expression, gene_id, cutoff).select("patient_id")
     return pairs, markers
 
 
+def marker_counts(expression: DataFrame, patients: DataFrame, gene_id: int = flt.MARKER_GENE,
+                  cutoff: float = flt.CUTOFF, diseases=CANCERS) -> DataFrame:
+    """``cohort_marker_counts`` on read DataFrames: ``expression`` as from
+    ``read_expression`` or ``parse_expression_lines``, ``patients`` as from
+    ``read_patients`` or ``parse_patient_lines``."""
+    pairs, markers = _split(expression, patients, gene_id, cutoff, diseases)
+    counts = joins.marker_pair_counts(pairs, markers)
+    return counts.orderBy(F.col("count").desc(), F.col("disease").asc())
+
+
 def join_disease_expression(spark: SparkSession, folder: str, gene_id: int = flt.MARKER_GENE,
                             cutoff: float = flt.CUTOFF, diseases=CANCERS) -> DataFrame:
     """``(disease, patient_id)`` per cancer token and marker measurement of the
@@ -80,9 +94,8 @@ def cohort_marker_counts(spark: SparkSession, folder: str, gene_id: int = flt.MA
     The pairs are never formed: tokens and marker rows are counted per
     patient, joined one row to one row, and multiplied.
     """
-    pairs, markers = _pairs_and_markers(spark, folder, gene_id, cutoff, diseases)
-    counts = joins.marker_pair_counts(pairs, markers)
-    return counts.orderBy(F.col("count").desc(), F.col("disease").asc())
+    return marker_counts(readers.read_expression(spark, folder), readers.read_patients(spark, folder),
+                         gene_id, cutoff, diseases)
 
 
 COHORT_MARKER_COUNTS_SQL = (

@@ -35,51 +35,61 @@ MAX_SIZE = 4
 # Building blocks
 # --------------------------------------------------------------------------
 
-def overexpressed_pairs(spark: SparkSession, folder: str, cutoff: float = flt.CUTOFF) -> DataFrame:
+def overexpressed_pairs(expression: DataFrame, cutoff: float = flt.CUTOFF) -> DataFrame:
     """Distinct ``(patient_id, gene_id)`` measured above the cut-off."""
-    expression = readers.read_expression(spark, folder)
     return flt.filter_overexpressed(expression, cutoff).select("patient_id", "gene_id").distinct()
 
 
-def cohort_weights(spark: SparkSession, folder: str, diseases=CANCERS) -> DataFrame:
+def cohort_weights(patients: DataFrame, diseases=CANCERS) -> DataFrame:
     """``(patient_id, weight)``: the number of well-formed metadata rows of the
     patient that name at least one of ``diseases``."""
-    cohort = flt.select_cohort(readers.read_patients(spark, folder), diseases)
+    cohort = flt.select_cohort(patients, diseases)
     return cohort.groupBy("patient_id").agg(F.count(F.lit(1)).alias("weight"))
 
 
-def cancer_weights(spark: SparkSession, folder: str, diseases=CANCERS) -> DataFrame:
+def cancer_weights(patients: DataFrame, diseases=CANCERS) -> DataFrame:
     """``(disease, patient_id, weight)``: per cancer, the number of the
     patient's well-formed rows naming it (once per row)."""
-    patients = readers.read_patients(spark, folder)
     rows = patients.select("patient_id", F.array_distinct(whitespace_tokens("diseases")).alias("_t"))
     named = rows.select("patient_id", F.explode("_t").alias("disease")).filter(F.col("disease").isin(list(diseases)))
     return named.groupBy("disease", "patient_id").agg(F.count(F.lit(1)).alias("weight"))
 
 
-def baskets(spark: SparkSession, folder: str, cutoff: float = flt.CUTOFF) -> DataFrame:
+def patient_baskets(expression: DataFrame, cutoff: float = flt.CUTOFF) -> DataFrame:
     """``(patient_id, items)``: each patient's over-expressed genes, ascending."""
-    expression = readers.read_expression(spark, folder)
     return agg.build_baskets(flt.filter_overexpressed(expression, cutoff))
 
 
+def mine_gene_sets(expression: DataFrame, patients: DataFrame, min_support: float = MIN_SUPPORT,
+                   max_size: int | None = MAX_SIZE, diseases=CANCERS) -> DataFrame:
+    """``frequent_gene_sets`` on read DataFrames (Parquet or parsed text)."""
+    sets = mining.frequent_itemsets(overexpressed_pairs(expression), tid="patient_id", item="gene_id",
+                                    min_support=min_support, max_size=max_size,
+                                    weights=cohort_weights(patients, diseases))
+    return sets.orderBy(F.col("support").desc(), F.col("items").asc())
+
+
+def _read(spark: SparkSession, folder: str):
+    return readers.read_expression(spark, folder), readers.read_patients(spark, folder)
+
+
 # --------------------------------------------------------------------------
 # Jobs
 # --------------------------------------------------------------------------
 
 def build_baskets(spark: SparkSession, folder: str) -> DataFrame:
     """Each patient's distinct over-expressed genes as one sorted list."""
-    return baskets(spark, folder)
+    return patient_baskets(readers.read_expression(spark, folder))
 
 
 def explode_baskets(spark: SparkSession, folder: str) -> DataFrame:
     """One ``(patient_id, gene_id)`` row per gene of each basket."""
-    return overexpressed_pairs(spark, folder)
+    return overexpressed_pairs(readers.read_expression(spark, folder))
 
 
 def explode_subsets(spark: SparkSession, folder: str, min_size: int = 1, max_size: int = 3) -> DataFrame:
     """Every subset of each basket with a size from ``min_size`` to ``max_size``."""
-    return gen.explode_subsets(baskets(spark, folder), min_size, max_size)
+    return gen.explode_subsets(patient_baskets(readers.read_expression(spark, folder)), min_size, max_size)
 
 
 def itemset_contains(spark: SparkSession, folder: str, signature=(7, 9, 42)) -> DataFrame:
@@ -103,20 +113,22 @@ def join_cohort_baskets(spark: SparkSession, folder: str) -> DataFrame:
     """The mining transactions: ``(patient_id, items)`` per cohort row whose
     patient has a basket."""
     cohort = flt.select_cohort(readers.read_patients(spark, folder))
-    return joins.join_cohort_baskets(cohort, baskets(spark, folder))
+    return joins.join_cohort_baskets(cohort, patient_baskets(readers.read_expression(spark, folder)))
 
 
 def support_threshold(spark: SparkSession, folder: str, min_support: float = MIN_SUPPORT) -> DataFrame:
     """``n_transactions`` and ``min_count = n_transactions * min_support``."""
-    weights = cohort_weights(spark, folder)
-    with_basket = weights.join(overexpressed_pairs(spark, folder).select("patient_id").distinct(), "patient_id", "left_semi")
+    expression, patients = _read(spark, folder)
+    weights = cohort_weights(patients)
+    with_basket = weights.join(overexpressed_pairs(expression).select("patient_id").distinct(), "patient_id", "left_semi")
     n = with_basket.agg(F.coalesce(F.sum("weight"), F.lit(0)).cast("bigint").alias("n_transactions"))
     return n.select("n_transactions", (F.col("n_transactions").cast("double") * F.lit(float(min_support))).alias("min_count"))
 
 
 def item_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """``(items=[gene], support)``: cohort transactions containing each gene."""
-    weighted = overexpressed_pairs(spark, folder).join(cohort_weights(spark, folder), "patient_id")
+    expression, patients = _read(spark, folder)
+    weighted = overexpressed_pairs(expression).join(cohort_weights(patients), "patient_id")
     counts = weighted.groupBy("gene_id").agg(F.sum("weight").cast("bigint").alias("support"))
     return counts.select(F.array("gene_id").alias("items"), "support")
 
@@ -124,8 +136,8 @@ def item_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_itemsets(spark: SparkSession, folder: str, min_support: float = MIN_SUPPORT,
                       max_size: int = MAX_SIZE) -> DataFrame:
     """Frequent gene sets over every patient's basket (metadata not used)."""
-    return mining.frequent_itemsets(overexpressed_pairs(spark, folder), tid="patient_id", item="gene_id",
-                                    min_support=min_support, max_size=max_size)
+    return mining.frequent_itemsets(overexpressed_pairs(readers.read_expression(spark, folder)), tid="patient_id",
+                                    item="gene_id", min_support=min_support, max_size=max_size)
 
 
 def frequent_gene_sets(spark: SparkSession, folder: str, min_support: float = MIN_SUPPORT,
@@ -133,10 +145,7 @@ def frequent_gene_sets(spark: SparkSession, folder: str, min_support: float = MI
     """Gene sets of 1 to ``max_size`` genes over-expressed together in at
     least ``min_support`` of the cancer cohort's transactions; highest
     support first, then items."""
-    sets = mining.frequent_itemsets(overexpressed_pairs(spark, folder), tid="patient_id", item="gene_id",
-                                    min_support=min_support, max_size=max_size,
-                                    weights=cohort_weights(spark, folder))
-    return sets.orderBy(F.col("support").desc(), F.col("items").asc())
+    return mine_gene_sets(*_read(spark, folder), min_support=min_support, max_size=max_size)
 
 
 def frequent_gene_sets_uncapped(spark: SparkSession, folder: str, min_support: float = MIN_SUPPORT) -> DataFrame:
@@ -147,9 +156,10 @@ def frequent_gene_sets_uncapped(spark: SparkSession, folder: str, min_support: f
 def frequent_gene_sets_per_cancer(spark: SparkSession, folder: str, min_support: float = MIN_SUPPORT,
                                   max_size: int = MAX_SIZE) -> DataFrame:
     """Frequent gene sets mined separately among each cancer's transactions."""
-    return mining.frequent_itemsets(overexpressed_pairs(spark, folder), tid="patient_id", item="gene_id",
+    expression, patients = _read(spark, folder)
+    return mining.frequent_itemsets(overexpressed_pairs(expression), tid="patient_id", item="gene_id",
                                     min_support=min_support, max_size=max_size,
-                                    weights=cancer_weights(spark, folder), group_by=["disease"])
+                                    weights=cancer_weights(patients), group_by=["disease"])
 
 
 def _levels(spark: SparkSession, folder: str, k: int):
@@ -211,8 +221,9 @@ def approx_frequent_gene_sets(spark: SparkSession, folder: str, min_support: flo
     probability ``1 - delta``.  When the bound needs all patients the result
     is exact.
     """
-    over_rows = flt.filter_overexpressed(readers.read_expression(spark, folder))
-    weights = cohort_weights(spark, folder)
+    expression, patients = _read(spark, folder)
+    over_rows = flt.filter_overexpressed(expression)
+    weights = cohort_weights(patients)
     with_basket = weights.join(over_rows.select("patient_id").distinct(), "patient_id", "left_semi")
     stats = with_basket.agg(F.sum("weight").alias("n"), F.max("weight").alias("w")).first()
     n, w = (stats["n"] or 0), (stats["w"] or 1)

@@ -27,32 +27,68 @@ from itemsight.sinks import text as sink
 from itemsight.sources import readers
 from itemsight.sources.tables import read_table
 
-ENTRY_ORDER = [F.col("rating_count").desc(), F.col("title").asc(), F.col("movie_id").asc()]
+def entry_order() -> list:
+    """Rating count descending, then title (code point order), then movie id."""
+    return [F.col("rating_count").desc(), F.col("title").asc(), F.col("movie_id").asc()]
 
 
 # --------------------------------------------------------------------------
 # Building blocks
 # --------------------------------------------------------------------------
 
-def genre_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """``(movie_id, title, genre)`` per genre token of each usable row."""
-    return gen.explode_genres(readers.read_movies(spark, folder))
+def genre_entries(movies: DataFrame) -> DataFrame:
+    """``(movie_id, title, genre)`` per genre token of each usable catalog row."""
+    usable = movies.filter(F.col("genres").isNotNull() & (F.col("genres") != F.lit("")))
+    return gen.explode_genres(usable)
 
 
-def rating_counts(spark: SparkSession, folder: str) -> DataFrame:
+def rating_counts(ratings: DataFrame) -> DataFrame:
     """``(movie_id, rating_count)``: ratings rows per movie, any rating value."""
-    return agg.count_by_key(readers.read_rating_keys(spark, folder), "movie_id", "rating_count")
+    return agg.count_by_key(ratings.select("movie_id"), "movie_id", "rating_count")
 
 
-def rating_sums(spark: SparkSession, folder: str) -> DataFrame:
+def rating_sums(ratings: DataFrame) -> DataFrame:
     """``(movie_id, _sum, _n)`` over the ratings that have a value."""
-    rated = readers.read_ratings(spark, folder)
+    rated = ratings.filter(F.col("rating").isNotNull())
     return rated.groupBy("movie_id").agg(F.sum("rating").alias("_sum"), F.count("rating").alias("_n"))
 
 
-def counted_entries(spark: SparkSession, folder: str) -> DataFrame:
+def counted_entries_of(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """``(genre, title, movie_id, rating_count)`` for entries of rated movies."""
-    return joins.join_genre_counts(genre_entries(spark, folder), rating_counts(spark, folder))
+    return joins.join_genre_counts(genre_entries(movies), rating_counts(ratings))
+
+
+def genre_averages(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``genre_average_rating`` on read DataFrames (Parquet or parsed text):
+    sums and counts per movie are joined to the genre entries and added up,
+    so every (entry, rating) pair weighs one without being formed."""
+    entries = genre_entries(movies).select("movie_id", "genre")
+    return entries.join(rating_sums(ratings), "movie_id").groupBy("genre").agg(
+        (F.sum("_sum") / F.sum("_n")).alias("avg_rating"))
+
+
+def ranked_entries(movies: DataFrame, ratings: DataFrame, k: int = 5) -> DataFrame:
+    """``top_k_per_group`` on read DataFrames."""
+    ranked = top_k_op(counted_entries_of(movies, ratings), "genre", entry_order(), k)
+    return ranked.select("genre", "rank", "movie_id", "title", "rating_count")
+
+
+def top_lists(movies: DataFrame, ratings: DataFrame, k: int = 5) -> DataFrame:
+    """``genre_top_movies`` on read DataFrames."""
+    ranked = ranked_entries(movies, ratings, k)
+    lists = ranked.groupBy("genre").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "title", "rating_count"))).alias("_l"))
+    return lists.select("genre", F.transform("_l", lambda e: F.struct(
+        e["title"].alias("title"), e["rating_count"].alias("rating_count"))).alias("top_movies"))
+
+
+def _tables(spark: SparkSession, folder: str):
+    return read_table(spark, folder, "movies"), read_table(spark, folder, "ratings")
+
+
+def counted_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Counted genre entries of the folder's tables."""
+    return counted_entries_of(*_tables(spark, folder))
 
 
 # --------------------------------------------------------------------------
@@ -81,7 +117,7 @@ def project_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings rows per movie."""
-    return rating_counts(spark, folder)
+    return rating_counts(read_table(spark, folder, "ratings"))
 
 
 def average_by_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,13 +127,13 @@ def average_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def explode_genres(spark: SparkSession, folder: str) -> DataFrame:
     """One ``(movie_id, title, genre)`` row per genre entry."""
-    return genre_entries(spark, folder)
+    return genre_entries(read_table(spark, folder, "movies"))
 
 
 def join_genre_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """``(movie_id, genre, rating)`` per genre entry and rating with a value."""
-    entries = genre_entries(spark, folder)
-    return joins.join_genre_ratings(entries, readers.read_ratings(spark, folder))
+    movie_rows, ratings = _tables(spark, folder)
+    return joins.join_genre_ratings(genre_entries(movie_rows), ratings.filter(F.col("rating").isNotNull()))
 
 
 def join_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,12 +153,8 @@ def project_struct(spark: SparkSession, folder: str) -> DataFrame:
 
 def genre_average_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Per genre, the mean of every rating of its entries (each pair of entry
-    and rating weighs one): sums and counts per movie are joined to the
-    entries and added up."""
-    entries = genre_entries(spark, folder).select("movie_id", "genre")
-    per_genre = entries.join(rating_sums(spark, folder), "movie_id").groupBy("genre").agg(
-        (F.sum("_sum") / F.sum("_n")).alias("avg_rating"))
-    return per_genre
+    and rating weighs one)."""
+    return genre_averages(*_tables(spark, folder))
 
 
 def preview(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
@@ -140,15 +172,15 @@ def write_averages(spark: SparkSession, folder: str, output: str | None = None)
 def genre_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per genre: rating pairs, their mean, and the distinct movies and users
     behind them."""
-    entries = genre_entries(spark, folder).select("movie_id", "genre")
-    sums = rating_sums(spark, folder)
+    movie_rows, ratings = _tables(spark, folder)
+    entries = genre_entries(movie_rows).select("movie_id", "genre")
+    sums = rating_sums(ratings)
     totals = entries.join(sums, "movie_id").groupBy("genre").agg(
         F.sum("_n").alias("n_ratings"),
         (F.sum("_sum") / F.sum("_n")).alias("avg_rating"),
         F.countDistinct("movie_id").alias("n_movies"),
     )
-    viewers = read_table(spark, folder, "ratings")
-    movie_users = viewers.filter(F.col("rating").isNotNull()).select("movie_id", "user_id").distinct()
+    movie_users = ratings.filter(F.col("rating").isNotNull()).select("movie_id", "user_id").distinct()
     genre_users = movie_users.join(entries.distinct(), "movie_id").select("genre", "user_id").distinct()
     users = genre_users.groupBy("genre").agg(F.count(F.lit(1)).alias("n_users"))
     return totals.join(users, "genre").select("genre", "n_ratings", "avg_rating", "n_movies", "n_users")
@@ -161,18 +193,13 @@ def genre_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
 def top_k_per_group(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The k most-rated entries of each genre, one row per entry with its
     rank (count descending, then title, then movie id)."""
-    ranked = top_k_op(counted_entries(spark, folder), "genre", ENTRY_ORDER, k)
-    return ranked.select("genre", "rank", "movie_id", "title", "rating_count")
+    return ranked_entries(*_tables(spark, folder), k)
 
 
 def genre_top_movies(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Per genre, the k most-rated entries as ``[(title, rating_count)]`` in
     rank order."""
-    ranked = top_k_per_group(spark, folder, k)
-    lists = ranked.groupBy("genre").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "title", "rating_count"))).alias("_l"))
-    return lists.select("genre", F.transform("_l", lambda e: F.struct(
-        e["title"].alias("title"), e["rating_count"].alias("rating_count"))).alias("top_movies"))
+    return top_lists(*_tables(spark, folder), k)
 
 
 def write_top_lists(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -226,7 +253,7 @@ def approx_genre_top_movies(spark: SparkSession, folder: str, k: int = 5, eps: f
     ratings is needed: the catalog side is broadcast when its size is
     checked small, and only bounded summaries move.
     """
-    entries = genre_entries(spark, folder).groupBy("genre", "movie_id", "title").agg(
+    entries = genre_entries(read_table(spark, folder, "movies")).groupBy("genre", "movie_id", "title").agg(
         F.count(F.lit(1)).alias("mult"))
     entry_rows = entries.count()
     side = F.broadcast(entries) if entry_rows <= BROADCAST_ENTRY_ROWS else entries
@@ -238,7 +265,7 @@ def approx_genre_top_movies(spark: SparkSession, folder: str, k: int = 5, eps: f
         "genre", "movie_id", "title", "mult", (F.col("count") / F.col("mult")).cast("bigint").alias("rating_count"))
     copies = per_entry.select("genre", "movie_id", "title", "rating_count",
                               F.explode(F.array_repeat(F.lit(0), F.least(F.col("mult"), F.lit(k)).cast("int"))).alias("_c"))
-    ranked = top_k_op(copies, "genre", ENTRY_ORDER, k)
+    ranked = top_k_op(copies, "genre", entry_order(), k)
     return ranked.select("genre", F.col("rank").cast("int").alias("rank"), "movie_id", "title", "rating_count")
 
 

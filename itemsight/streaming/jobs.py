@@ -32,10 +32,12 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     path = source or table_path(folder, name)
-    # A one-character class makes the path a pattern matching exactly itself,
-    # which the file source accepts for a single file as well as a folder.
+    # A one-character class makes a plain path a pattern matching exactly
+    # itself, which the file source accepts for a single file as well as a
+    # folder; paths that already are patterns are used as given.
     path = path.rstrip("/")
-    path = f"{path[:-1]}[{path[-1]}]"
+    if not any(ch in path for ch in "*?[{"):
+        path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
 
 
