@@ -7,10 +7,11 @@ cancer type separately).
 
 The job follows the Apriori principle but is written for Spark's shuffle:
 
-1. Distinct pairs are joined to their weights and counted per item; an item
-   is frequent when its weighted count reaches ``N * min_support`` (compared in
-   double precision, equality passes), where ``N`` is the weighted number of
-   transactions that have any item.
+1. The pairs are grouped once into baskets (the only shuffle of the raw
+   data), joined to their weights and written.  From that table each item's
+   weighted count is summed; an item is frequent when it reaches
+   ``N * min_support`` (compared in double precision, equality passes), where
+   ``N`` is the weighted number of transactions that have any item.
 2. Each transaction keeps only its frequent items, and equal restricted
    baskets are merged into one *pattern* with the summed weight.  Any set
    made of frequent items has the same support over the patterns as over the
@@ -22,9 +23,13 @@ The job follows the Apriori principle but is written for Spark's shuffle:
    aggregate, so hot sets cost nothing extra) and keeps the frequent ones.
    Only extensions of frequent sets are ever counted.
 
-Each level is checkpointed, so the loop's lineage stays short and a lost
-executor replays one level, not the whole job.  The number of levels is
-``max_size`` or, without a cap, the size of the largest frequent set.
+The weighted patterns and every level's frequent sets are written to the
+checkpoint folder, so the loop's lineage stays short: a lost executor
+re-reads them instead of replaying earlier levels.  Extensions of a level are
+regenerated from the written patterns, semi-joined (broadcast, when the
+level's size is checked small) with the written frequent sets.  The number
+of levels is ``max_size`` or, without a cap, the size of the largest
+frequent set.
 """
 
 from __future__ import annotations
@@ -38,51 +43,83 @@ from itemsight.session import materialize
 # at or below this many rows (each row is a group key and a short array).
 BROADCAST_SET_ROWS = 200_000
 
+# Item lists broadcast into a literal must be counted at or below this size.
+BROADCAST_ITEMS = 100_000
+
 
 def _check_support(min_support: float) -> None:
     if not (0.0 < float(min_support) <= 1.0):
         raise ValueError("min_support must be in (0, 1]")
 
 
-def weighted_patterns(pairs: DataFrame, tid: str, item: str, min_support: float,
-                      weights: DataFrame | None = None, weight: str = "weight",
-                      group_by: list[str] | tuple[str, ...] = (),
-                      min_count: float | None = None) -> tuple[DataFrame, DataFrame]:
-    """Steps 1 and 2: ``(patterns, thresholds)``.
+def weighted_baskets(pairs: DataFrame, tid: str, item: str, weights: DataFrame | None = None,
+                     weight: str = "weight", group_by: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """``(groups..., tid, items, w)``: each transaction's distinct items
+    (ascending) with the number of transactions it stands for.
 
-    ``patterns``: ``(groups..., items, w)`` with ``items`` the ascending
-    frequent items of a set of transactions (possibly empty) and ``w`` their
-    number.  ``thresholds``: ``(groups..., n, min_count)``; ``min_count``, when
-    given, replaces ``n * min_support`` as the absolute threshold.
+    This is the one shuffle of the raw pairs; ``collect_set`` removes
+    repeated pairs before the shuffle, so a patient measured many times
+    sends each gene once per task.
     """
-    _check_support(min_support)
     groups = list(group_by)
     if weights is None and groups:
         raise ValueError("group_by needs a weights table that carries the group columns")
-    distinct_pairs = pairs.select(tid, item).distinct()
+    baskets = pairs.groupBy(tid).agg(F.array_sort(F.collect_set(item)).alias("items"))
     if weights is None:
-        wp = distinct_pairs.select(F.lit(0).alias("_g"), tid, item, F.lit(1).cast("bigint").alias("_w"))
-    else:
-        wsel = weights.select(*groups, tid, F.col(weight).cast("bigint").alias("_w"))
-        if not groups:
-            wsel = wsel.withColumn("_g", F.lit(0))
-        wp = distinct_pairs.join(wsel, tid)
-    keys = groups or ["_g"]
-
-    per_tid = wp.groupBy(*keys, tid).agg(F.first("_w").alias("_w"))
-    n = per_tid.groupBy(*keys).agg(F.sum("_w").alias("n"))
-    limit = F.lit(float(min_count)) if min_count is not None else F.col("n").cast("double") * F.lit(float(min_support))
-    thresholds = n.select(*keys, "n", limit.alias("min_count"))
+        return baskets.select(tid, "items", F.lit(1).cast("bigint").alias("w"))
+    wsel = weights.select(*groups, tid, F.col(weight).cast("bigint").alias("w"))
+    return baskets.join(wsel, tid).select(*groups, tid, "items", "w")
+
 
-    item_support = wp.groupBy(*keys, item).agg(F.sum("_w").alias("_s"))
-    frequent = item_support.join(thresholds, keys).filter(F.col("_s").cast("double") >= F.col("min_count"))
-    flagged = wp.join(frequent.select(*keys, item, F.lit(True).alias("_f")), [*keys, item], "left")
-    restricted = flagged.groupBy(*keys, tid).agg(
-        F.array_sort(F.collect_list(F.when(F.col("_f"), F.col(item)))).alias("items"),
-        F.first("_w").alias("_w"),
-    )
-    patterns = restricted.groupBy(*keys, "items").agg(F.sum("_w").alias("w"))
-    return patterns, thresholds
+def weighted_patterns(baskets: DataFrame, tid: str, min_support: float,
+                      group_by: list[str] | tuple[str, ...] = (),
+                      min_count: float | None = None) -> tuple[DataFrame, DataFrame | float]:
+    """Steps 1 and 2 on written weighted baskets: ``(patterns, threshold)``.
+
+    ``patterns``: ``(groups..., items, w)`` with ``items`` the ascending
+    frequent items of a set of transactions and ``w`` their number
+    (transactions without a frequent item are left out).  ``threshold`` is
+    the absolute support threshold: a number when there are no groups, else
+    a written table ``(groups..., min_count)``.  ``min_count``, when given,
+    replaces ``N * min_support``.
+    """
+    _check_support(min_support)
+    groups = list(group_by)
+    n = baskets.groupBy(*groups).agg(F.sum("w").alias("n"))
+    limit = F.lit(float(min_count)) if min_count is not None else F.col("n").cast("double") * F.lit(float(min_support))
+    singles = baskets.select(*groups, "w", F.explode("items").alias("_x"))
+    support = singles.groupBy(*groups, "_x").agg(F.sum("w").alias("_s"))
+    if groups:
+        # one row per group, recomputed from the written baskets when used
+        threshold = n.select(*groups, limit.alias("min_count"))
+        frequent = support.join(threshold, groups).filter(F.col("_s").cast("double") >= F.col("min_count"))
+    else:
+        total = n.select(limit.alias("min_count")).first()
+        threshold = float(total["min_count"]) if total is not None else float("inf")
+        frequent = support.filter(F.col("_s").cast("double") >= F.lit(threshold))
+    frequent = frequent.select(*groups, "_x")
+    values = None
+    if not groups:
+        # at most BROADCAST_ITEMS + 1 rows ever reach the driver
+        head = frequent.limit(BROADCAST_ITEMS + 1).collect()
+        if len(head) <= BROADCAST_ITEMS:
+            values = sorted(r["_x"] for r in head)
+    if values is not None:
+        # few frequent items: ship them as one literal and filter in place
+        wanted = F.array(*[F.lit(v) for v in values]) if values else None
+        restricted = baskets.select(
+            "w", F.filter("items", lambda x: F.array_contains(wanted, x)).alias("items")
+            if wanted is not None else F.filter("items", lambda x: F.lit(False)).alias("items"))
+    else:
+        frequent = materialize(frequent, "items")
+        count = frequent.count()
+        exploded = baskets.select(*groups, tid, "w", F.explode("items").alias("_x"))
+        kept = exploded.join(_broadcast_if_small(frequent, count), [*groups, "_x"], "left_semi")
+        restricted = kept.groupBy(*groups, tid).agg(
+            F.array_sort(F.collect_list("_x")).alias("items"), F.first("w").alias("w"))
+    restricted = restricted.filter(F.size("items") > 0)
+    patterns = restricted.groupBy(*groups, "items").agg(F.sum("w").alias("w"))
+    return patterns, threshold
 
 
 def _broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
@@ -98,42 +135,67 @@ def frequent_itemsets(pairs: DataFrame, *, tid: str, item: str, min_support: flo
     (or in ``min_count``, when given).
 
     Returns ``(groups..., items, support)`` with ``items`` ascending.
+
+    Inside the loop a k-set is held as k scalar columns, not an array:
+    grouping and joining on primitive columns runs several times faster
+    than on array keys.
     """
     if max_size is not None and max_size < 1:
         raise ValueError("max_size must be at least 1")
     groups = list(group_by)
-    keys = groups or ["_g"]
-    patterns, thresholds = weighted_patterns(pairs, tid, item, min_support, weights, weight, groups, min_count)
-    patterns = materialize(patterns.filter(F.size("items") > 0))
-    thresholds = materialize(thresholds)
-    thresholds = _broadcast_if_small(thresholds.select(*keys, "min_count"), thresholds.count())
-
-    singles = patterns.select(*keys, "w", F.explode("items").alias("_x"))
-    level = singles.groupBy(*keys, "_x").agg(F.sum("w").alias("support")).select(
-        *keys, F.array("_x").alias("items"), "support")
-    results = [level]
-
-    # state: (groups, pattern items, weight, frequent set contained in it)
-    state = patterns.select(*keys, "items", "w", F.explode("items").alias("_x")).select(
-        *keys, "items", "w", F.array("_x").alias("set"))
+    baskets = materialize(weighted_baskets(pairs, tid, item, weights, weight, groups), "baskets")
+    patterns, threshold = weighted_patterns(baskets, tid, min_support, groups, min_count)
+    patterns = materialize(patterns, "patterns")
+    # Patterns are few but each may grow into many candidates: spread them
+    # over all shuffle partitions so the generation is not done by the one
+    # task that reads a small file.
+    patterns = patterns.repartition(int(patterns.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if groups:
+        threshold = materialize(threshold, "thresholds")
+        threshold = _broadcast_if_small(threshold, threshold.count())
+
+        def keep_frequent(counted: DataFrame) -> DataFrame:
+            joined = counted.join(threshold, groups)
+            return joined.filter(F.col("support").cast("double") >= F.col("min_count")).drop("min_count")
+    else:
+        def keep_frequent(counted: DataFrame) -> DataFrame:
+            return counted.filter(F.col("support").cast("double") >= F.lit(threshold))
+
+    singles = patterns.select(*groups, "w", F.explode("items").alias("_i0"))
+    level = singles.groupBy(*groups, "_i0").agg(F.sum("w").alias("support"))
+    results = [level.select(*groups, F.array("_i0").alias("items"), "support")]
+
+    # state: one frequent set found in a pattern (columns _i0.._i{k-1}), the
+    # pattern's weight, and the pattern's items above the set's largest item
+    state = patterns.select(*groups, "w", F.posexplode("items").alias("_p", "_i0"), "items").select(
+        *groups, "w", "_i0", F.slice("items", F.col("_p") + 2, F.size("items") - F.col("_p") - 1).alias("tail"))
+    state = state.filter(F.size("tail") > 0)
     size = 1
     while max_size is None or size < max_size:
-        cand = state.select(
-            *keys, "items", "w", "set",
-            F.explode(F.filter("items", lambda y: y > F.element_at("set", -1))).alias("_x"),
-        ).select(*keys, "items", "w", F.concat("set", F.array("_x")).alias("set"))
-        counted = cand.groupBy(*keys, "set").agg(F.sum("w").alias("support"))
-        frequent = counted.join(thresholds, keys)
-        frequent = materialize(
-            frequent.filter(F.col("support").cast("double") >= F.col("min_count")).select(*keys, "set", "support"))
+        members = [f"_i{j}" for j in range(size)]
+        new = f"_i{size}"
+        if max_size is not None and size + 1 >= max_size:
+            # last level: the sets are only counted, never extended
+            cand = state.select(*groups, "w", *members, F.explode("tail").alias(new))
+        else:
+            cand = state.select(*groups, "w", *members, F.posexplode("tail").alias("_p", new), "tail").select(
+                *groups, "w", *members, new,
+                F.slice("tail", F.col("_p") + 2, F.size("tail") - F.col("_p") - 1).alias("tail"))
+        counted = cand.groupBy(*groups, *members, new).agg(F.sum("w").alias("support"))
+        frequent = materialize(keep_frequent(counted), "level")
         found = frequent.count()
         if found == 0:
             break
         size += 1
-        results.append(frequent.select(*keys, F.col("set").alias("items"), "support"))
+        results.append(frequent.select(*groups, F.array(*members, new).alias("items"), "support"))
         if max_size is not None and size >= max_size:
             break
-        state = materialize(cand.join(_broadcast_if_small(frequent.select(*keys, "set"), found), [*keys, "set"], "left_semi"))
+        keys = [*groups, *members, new]
+        # The next level's state stays lazy: extensions are regenerated from
+        # the written patterns (map-side work) rather than writing millions of
+        # state rows; only the small frequent-set tables are written.
+        state = cand.filter(F.size("tail") > 0).join(
+            _broadcast_if_small(frequent.select(*keys), found), keys, "left_semi")
 
     out = results[0]
     for r in results[1:]:
@@ -159,10 +221,6 @@ def extend_itemsets(sets: DataFrame, singles: DataFrame, buckets: int | None = N
     return joined.select(F.array_sort(F.array_union("items", F.array("item"))).alias("items")).distinct()
 
 
-# Item lists broadcast into a literal must be counted at or below this size.
-BROADCAST_ITEMS = 100_000
-
-
 def extend_itemsets_broadcast(sets: DataFrame, singles: DataFrame) -> DataFrame:
     """``extend_itemsets`` for few single items: they are counted, and when
     at most ``BROADCAST_ITEMS`` they are shipped to every task as one array

@@ -36,8 +36,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written
-    copy, so a lost executor does not replay the whole lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table below the checkpoint folder and
+    continue from the written copy.
+
+    The lineage is cut (a lost executor re-reads the table instead of
+    replaying the job), the rows are computed once (``checkpoint`` on an
+    unpersisted DataFrame computes them twice), and the next stage plans
+    with the table's real size.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
