@@ -32,6 +32,13 @@ def read_patients(spark: SparkSession, folder: str) -> DataFrame:
     return readers.read_patients(spark, folder)
 
 
+def dropped_patient_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: how many metadata rows are dropped as the header read as data
+    or as lines short of their sixth field."""
+    _, dropped = readers.read_patients(spark, folder, count_dropped=True)
+    return dropped.select(F.col("dropped").cast("bigint").alias("dropped"))
+
+
 def filter_marker_gene(spark: SparkSession, folder: str, gene_id: int = flt.MARKER_GENE,
                        cutoff: float = flt.CUTOFF) -> DataFrame:
     """Measurements of the marker gene strictly above the cut-off."""
@@ -181,6 +188,11 @@ READ_EXPRESSION_SQL = (
 
 READ_PATIENTS_SQL = "WITH " + VALID_PATIENTS + " SELECT patient_id, diseases FROM valid"
 
+DROPPED_PATIENT_ROWS_SQL = (
+    "SELECT CAST(COUNT(*) AS BIGINT) AS dropped FROM patients WHERE NOT COALESCE("
+    + TRIM.format(c="patient_id") + " <> 'id' AND response IS NOT NULL AND response <> '', false)"
+)
+
 FILTER_MARKER_GENE_SQL = (
     "SELECT " + TRIM.format(c="patient_id") + " AS patient_id, gene_id, expression_value FROM gene_expression "
     "WHERE gene_id = 42 AND expression_value > 1250000 AND NOT isnan(expression_value)"

@@ -34,6 +34,13 @@ def read_itemsets(spark: SparkSession, folder: str, quarantine: str | None = Non
     return valid
 
 
+def quarantined_itemset_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the itemset file that are not itemsets, with their text
+    (blank lines, headers, non-numeric fields, lone numbers)."""
+    _, invalid = readers.read_itemsets(spark, folder, with_invalid=True)
+    return invalid
+
+
 def filter_min_support(spark: SparkSession, folder: str, min_count: float = 6000.0) -> DataFrame:
     """Valid lines whose support is at least ``min_count``."""
     return flt.filter_min_support(readers.read_itemsets(spark, folder), min_count)
@@ -147,6 +154,8 @@ _KEPT = (
 
 SCAN_TEXT_SQL = "SELECT line FROM itemset_lines"
 
+QUARANTINED_ITEMSET_LINES_SQL = "WITH " + _FIELDS + " SELECT line FROM typed WHERE NOT valid"
+
 READ_ITEMSETS_SQL = "WITH " + _FIELDS + " SELECT support, items FROM v"
 
 FILTER_MIN_SUPPORT_SQL = "WITH " + _FIELDS + " SELECT support, items FROM v WHERE support >= CAST(6000.0 AS DOUBLE)"
