@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from itemsight.session import materialize
 
@@ -41,37 +40,31 @@ def global_rank(df: DataFrame, keys: list[tuple[str | Column, bool]], name: str
     """Add the 1-based position of each row in one global order.
 
     ``keys`` lists ``(column, descending)`` pairs and must form a total order
-    (ties broken down to every column).  Rows are range partitioned and
-    sorted, each task numbers its own rows, and the per-task counts (one row
-    per partition) are summed into offsets.  No step moves all rows into one
-    task; the numbered rows are checkpointed so that both passes see the same
-    partitioning.
+    (ties broken down to every column).  The rows are sorted with a
+    range-partitioned sort and tagged, in the same stage, with
+    ``monotonically_increasing_id`` (partition index in the upper bits,
+    position within the partition in the lower 33 bits).  The tagged rows are
+    written once, so both passes below see the same partitioning; per-
+    partition row counts (one row per partition) are summed into offsets and
+    added to the positions.  No step moves all rows into one task, and no
+    Python runs.
     """
-    key_cols = []
-    for i, (c, _) in enumerate(keys):
-        key_cols.append((F.col(c) if isinstance(c, str) else c).alias(f"_k{i}"))
-    keyed = df.select("*", *key_cols)
-    sort = [F.col(f"_k{i}").desc() if desc else F.col(f"_k{i}").asc() for i, (_, desc) in enumerate(keys)]
-    placed = keyed.repartitionByRange(*sort).sortWithinPartitions(*sort).withColumn("_part", F.spark_partition_id())
-    schema = T.StructType(placed.schema.fields + [T.StructField("_pos", T.LongType(), False)])
-
-    def number(batches):
-        seen = 0
-        for pdf in batches:
-            pdf = pdf.copy()
-            pdf["_pos"] = range(seen + 1, seen + 1 + len(pdf))
-            seen += len(pdf)
-            yield pdf
-
-    numbered = materialize(placed.mapInPandas(number, schema))
-    sizes = numbered.groupBy("_part").agg(F.max("_pos").alias("_size"))
+    sort = []
+    for c, desc in keys:
+        col = F.col(c) if isinstance(c, str) else c
+        sort.append(col.desc() if desc else col.asc())
+    tagged = materialize(df.orderBy(*sort).withColumn("_id", F.monotonically_increasing_id()), "ranked")
+    low = F.lit((1 << 33) - 1)
+    placed = tagged.select("*", F.shiftright("_id", 33).alias("_part"), F.col("_id").bitwiseAND(low).alias("_pos"))
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",
-        F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_off"),
+        F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_off"),
     )
     # ``offsets`` has one row per partition, so broadcasting it is bounded.
-    ranked = numbered.join(F.broadcast(offsets), "_part")
-    return ranked.select(*df.columns, (F.coalesce("_off", F.lit(0)) + F.col("_pos")).cast("int").alias(name))
+    ranked = placed.join(F.broadcast(offsets), "_part")
+    return ranked.select(*df.columns, (F.col("_off") + F.col("_pos") + F.lit(1)).cast("int").alias(name))
 
 
 def preview(df: DataFrame, n: int = 100) -> DataFrame:

@@ -124,6 +124,10 @@ def order_by_count(spark: SparkSession, folder: str) -> DataFrame:
     return global_rank(counts, [("count", True), ("disease", False)])
 
 
+WRITE_COUNTS_SQL = (
+    "WITH counts AS (" + COHORT_MARKER_COUNTS_SQL + ") SELECT disease || chr(9) || CAST(count AS VARCHAR) AS line FROM counts"
+)
+
 ORDER_BY_COUNT_SQL = (
     "WITH counts AS (" + COHORT_MARKER_COUNTS_SQL + ") "
     "SELECT disease, count, CAST(row_number() OVER (ORDER BY count DESC, disease) AS INTEGER) AS rank FROM counts"

@@ -307,6 +307,9 @@ GENRE_AVERAGE_RATING_SQL = (
     "WITH " + _ENTRIES + " SELECT e.genre, AVG(r.rating) AS avg_rating FROM entries e JOIN ratings r USING (movie_id) "
     "WHERE r.rating IS NOT NULL GROUP BY e.genre"
 )
+WRITE_AVERAGES_SQL = (
+    "WITH a AS (" + GENRE_AVERAGE_RATING_SQL + ") SELECT genre || ',' || CAST(avg_rating AS VARCHAR) AS line FROM a"
+)
 GENRE_RATING_STATS_SQL = (
     "WITH " + _ENTRIES + " SELECT e.genre, CAST(COUNT(*) AS BIGINT) AS n_ratings, AVG(r.rating) AS avg_rating, "
     "CAST(COUNT(DISTINCT e.movie_id) AS BIGINT) AS n_movies, CAST(COUNT(DISTINCT r.user_id) AS BIGINT) AS n_users "

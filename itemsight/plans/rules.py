@@ -206,3 +206,9 @@ ORDER_BY_CONFIDENCE_SQL = (
     "WITH " + ", ".join([_FIELDS, _SETS, _SPLITS, _CANDIDATES, _KEPT])
     + " SELECT *, CAST(row_number() OVER (ORDER BY confidence DESC, antecedent, consequent) AS INTEGER) AS rank FROM kept"
 )
+
+WRITE_RULES_SQL = (
+    "WITH " + ", ".join([_FIELDS, _SETS, _SPLITS, _CANDIDATES, _KEPT])
+    + " SELECT array_to_string(antecedent, ' ') || chr(9) || array_to_string(consequent, ' ') || chr(9) "
+    "|| CAST(confidence AS VARCHAR) AS line FROM kept"
+)

@@ -171,3 +171,14 @@ def genre_daily_ratings_stream(spark: SparkSession, folder: str, checkpoint: str
     _run(daily, "update", changelog_writer(output, shape), checkpoint)
     return latest_per_key(spark, output, "genre STRING, day DATE, n_ratings BIGINT, avg_rating DOUBLE",
                           ["genre", "day"])
+
+
+# The same result as one batch statement over the whole table (DuckDB).
+GENRE_DAILY_RATINGS_SQL = (
+    "WITH entries AS (SELECT m.movie_id, g AS genre FROM movies m, "
+    "unnest(list_filter(string_split(m.genres, '|'), lambda t: t <> '')) AS u(g) "
+    "WHERE m.genres IS NOT NULL AND m.genres <> '') "
+    "SELECT e.genre, CAST(DATE '1970-01-01' + CAST(floor(r.ts / 86400) AS INTEGER) AS DATE) AS day, "
+    "CAST(COUNT(*) AS BIGINT) AS n_ratings, AVG(r.rating) AS avg_rating "
+    "FROM entries e JOIN ratings r USING (movie_id) WHERE r.rating IS NOT NULL GROUP BY 1, 2"
+)

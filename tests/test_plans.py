@@ -19,7 +19,7 @@ def _plan(df) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
-@pytest.mark.parametrize("job", [cohort.cohort_marker_counts, rules.association_rules,
+@pytest.mark.parametrize("job", [cohort.cohort_marker_counts, rules.association_rules, cohort.order_by_count,
                                  movies.genre_average_rating, movies.genre_top_movies,
                                  cohort.join_disease_expression, movies.genre_rating_stats])
 def test_no_python_or_pairwise_join(spark, data_dir, job):
