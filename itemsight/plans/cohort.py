@@ -166,13 +166,21 @@ COHORT_MARKER_PATIENTS_SQL = (
 def cohort_gene_counts(spark: SparkSession, folder: str, cutoff: float = flt.CUTOFF, diseases=CANCERS) -> DataFrame:
     """For every cancer and gene: ``patients`` = distinct patients with that
     cancer over-expressing the gene, ``cohort`` = distinct patients with that
-    cancer and any measurement at all."""
+    cancer and any measurement at all.
+
+    One aggregation per patient over a single scan gives both the measured
+    patients and their over-expressed genes (repeats removed before the
+    shuffle); it meets the per-patient cancers one row to a few.
+    """
     expression = readers.read_expression(spark, folder)
+    over = flt.above("expression_value", cutoff)
+    per_patient = expression.groupBy("patient_id").agg(
+        F.collect_set(F.when(over, F.col("gene_id"))).alias("_genes"))
     has = readers.cancer_pairs(readers.read_patients(spark, folder), diseases).distinct()
-    over = flt.filter_overexpressed(expression, cutoff).select("patient_id", "gene_id").distinct()
-    measured = expression.select("patient_id").distinct()
-    cohort = has.join(measured, "patient_id", "left_semi").groupBy("disease").agg(F.count(F.lit(1)).alias("cohort"))
-    per_gene = has.join(over, "patient_id").groupBy("disease", "gene_id").agg(F.count(F.lit(1)).alias("patients"))
+    joined = has.join(per_patient, "patient_id")
+    cohort = joined.groupBy("disease").agg(F.count(F.lit(1)).alias("cohort"))
+    per_gene = joined.select("disease", F.explode("_genes").alias("gene_id")).groupBy("disease", "gene_id").agg(
+        F.count(F.lit(1)).alias("patients"))
     # ``cohort`` has one row per cancer type, a bounded handful.
     return per_gene.join(F.broadcast(cohort), "disease").select("disease", "gene_id", "patients", "cohort")
 

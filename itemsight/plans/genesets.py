@@ -94,19 +94,15 @@ def explode_subsets(spark: SparkSession, folder: str, min_size: int = 1, max_siz
 
 def itemset_contains(spark: SparkSession, folder: str, signature=(7, 9, 42)) -> DataFrame:
     """``(patient_id, contains)`` for every measured patient: whether all genes
-    of ``signature`` are over-expressed.  Only signature genes are collected,
-    so no full basket is built."""
+    of ``signature`` are over-expressed.  One aggregation per patient collects
+    only the signature genes it over-expresses, so no full basket is built
+    and the table is scanned once."""
     sig = sorted(set(int(g) for g in signature))
     expression = readers.read_expression(spark, folder)
-    patients = expression.select("patient_id").distinct()
-    if not sig:
-        return patients.select("patient_id", F.lit(True).alias("contains"))
-    hits = flt.filter_overexpressed(expression).filter(F.col("gene_id").isin(sig))
-    found = hits.groupBy("patient_id").agg(F.collect_set("gene_id").alias("_genes"))
-    wanted = F.array(*[F.lit(g) for g in sig])
-    flagged = found.select("patient_id", contains_all("_genes", wanted).alias("_c"))
-    return patients.join(flagged, "patient_id", "left").select(
-        "patient_id", F.coalesce("_c", F.lit(False)).alias("contains"))
+    hit = flt.above("expression_value", flt.CUTOFF) & F.col("gene_id").isin(sig) if sig else F.lit(False)
+    found = expression.groupBy("patient_id").agg(F.collect_set(F.when(hit, F.col("gene_id"))).alias("_genes"))
+    wanted = F.array(*[F.lit(g) for g in sig]) if sig else F.array().cast("array<int>")
+    return found.select("patient_id", contains_all("_genes", wanted).alias("contains"))
 
 
 def join_cohort_baskets(spark: SparkSession, folder: str) -> DataFrame:

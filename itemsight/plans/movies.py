@@ -27,6 +27,11 @@ from itemsight.sinks import text as sink
 from itemsight.sources import readers
 from itemsight.sources.tables import read_table
 
+# Catalog entries are broadcast to the ratings scan only when counted at or
+# below this many rows.
+BROADCAST_ENTRY_ROWS = 2_000_000
+
+
 def entry_order() -> list:
     """Rating count descending, then title (code point order), then movie id."""
     return [F.col("rating_count").desc(), F.col("title").asc(), F.col("movie_id").asc()]
@@ -171,7 +176,13 @@ def write_averages(spark: SparkSession, folder: str, output: str | None = None)
 
 def genre_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per genre: rating pairs, their mean, and the distinct movies and users
-    behind them."""
+    behind them.
+
+    Counts and means come from per-movie sums joined to the entries.  The
+    distinct users need (genre, user) pairs: the ratings meet the catalog's
+    (movie, genre) pairs, broadcast when counted small, and one partially
+    de-duplicated shuffle counts them.
+    """
     movie_rows, ratings = _tables(spark, folder)
     entries = genre_entries(movie_rows).select("movie_id", "genre")
     sums = rating_sums(ratings)
@@ -180,8 +191,10 @@ def genre_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
         (F.sum("_sum") / F.sum("_n")).alias("avg_rating"),
         F.countDistinct("movie_id").alias("n_movies"),
     )
-    movie_users = ratings.filter(F.col("rating").isNotNull()).select("movie_id", "user_id").distinct()
-    genre_users = movie_users.join(entries.distinct(), "movie_id").select("genre", "user_id").distinct()
+    genres_of = entries.distinct()
+    side = F.broadcast(genres_of) if genres_of.count() <= BROADCAST_ENTRY_ROWS else genres_of
+    rated = ratings.filter(F.col("rating").isNotNull()).select("movie_id", "user_id")
+    genre_users = rated.join(side, "movie_id").select("genre", "user_id").distinct()
     users = genre_users.groupBy("genre").agg(F.count(F.lit(1)).alias("n_users"))
     return totals.join(users, "genre").select("genre", "n_ratings", "avg_rating", "n_movies", "n_users")
 
@@ -236,11 +249,6 @@ def movie_association_rules(spark: SparkSession, folder: str, min_support: float
     return double_rules(frequent_movie_sets(spark, folder, min_support, max_size), min_confidence)
 
 
-# Catalog entries are broadcast to the ratings scan only when counted at or
-# below this many rows.
-BROADCAST_ENTRY_ROWS = 2_000_000
-
-
 def approx_genre_top_movies(spark: SparkSession, folder: str, k: int = 5, eps: float = 0.001) -> DataFrame:
     """Approximate k most-rated entries per genre with estimated counts.
 
