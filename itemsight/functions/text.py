@@ -18,13 +18,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters stripped from both ends of identifiers: U+0000 to U+0020.
+CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
+
+
 def trim_control(c: Column | str) -> Column:
     """Strip leading and trailing characters up to U+0020 (tabs and control
     characters included), the way identifiers are compared across tables.
 
-    Spark's ``trim`` removes spaces only, so a tab-padded id would not match.
+    Spark's one-argument ``trim`` removes spaces only, so a tab-padded id
+    would not match; the two-argument form with an explicit character set
+    does it without a regular expression.
     """
-    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.trim(_col(c), F.lit(CONTROL_AND_SPACE))
 
 
 def _non_empty(tokens: Column) -> Column:

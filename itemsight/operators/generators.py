@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemsight.functions.itemsets import subsets_between
+from itemsight.functions.itemsets import itemset_difference
 from itemsight.functions.text import pipe_tokens, whitespace_tokens
 
 
@@ -33,7 +33,7 @@ def leave_one_out(itemsets: DataFrame, keep=("support",)) -> DataFrame:
     sets = sets.filter(F.size("items") >= 2)
     split = sets.select(*keep, "items", F.explode("items").alias("_x"))
     return split.select(
-        F.array_remove("items", F.col("_x")).alias("antecedent"),
+        itemset_difference("items", F.array(F.col("_x"))).alias("antecedent"),
         F.array(F.col("_x")).alias("consequent"),
         *keep,
     )

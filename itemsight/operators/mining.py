@@ -37,6 +37,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from itemsight.functions.itemsets import itemset_union
 from itemsight.session import materialize
 
 # A level's frequent sets are broadcast into the next join only when counted
@@ -105,11 +106,10 @@ def weighted_patterns(baskets: DataFrame, tid: str, min_support: float,
         if len(head) <= BROADCAST_ITEMS:
             values = sorted(r["_x"] for r in head)
     if values is not None:
-        # few frequent items: ship them as one literal and filter in place
-        wanted = F.array(*[F.lit(v) for v in values]) if values else None
+        # few frequent items: ship them as one literal set (a hash set lookup
+        # per item) and filter every basket in place
         restricted = baskets.select(
-            "w", F.filter("items", lambda x: F.array_contains(wanted, x)).alias("items")
-            if wanted is not None else F.filter("items", lambda x: F.lit(False)).alias("items"))
+            "w", F.filter("items", lambda x: x.isin(values) if values else F.lit(False)).alias("items"))
     else:
         frequent = materialize(frequent, "items")
         count = frequent.count()
@@ -218,7 +218,7 @@ def extend_itemsets(sets: DataFrame, singles: DataFrame, buckets: int | None = N
     items = singles.select(F.col("item"), F.pmod(F.xxhash64("item"), F.lit(b)).alias("_b"))
     rep = sets.select("items", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(b - 1).cast("bigint"))).alias("_b"))
     joined = rep.join(items, "_b")
-    return joined.select(F.array_sort(F.array_union("items", F.array("item"))).alias("items")).distinct()
+    return joined.select(itemset_union("items", F.array("item")).alias("items")).distinct()
 
 
 def extend_itemsets_broadcast(sets: DataFrame, singles: DataFrame) -> DataFrame:
@@ -231,7 +231,7 @@ def extend_itemsets_broadcast(sets: DataFrame, singles: DataFrame) -> DataFrame:
         return extend_itemsets(sets, singles)
     values = sorted(r["item"] for r in singles.select("item").distinct().collect())
     lit_items = F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<int>")
-    unions = F.transform(lit_items, lambda g: F.array_sort(F.array_union(F.col("items"), F.array(g))))
+    unions = F.transform(lit_items, lambda g: itemset_union(F.col("items"), F.array(g)))
     return sets.select(F.explode(unions).alias("items")).distinct()
 
 
