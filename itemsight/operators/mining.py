@@ -214,8 +214,10 @@ def extend_itemsets(sets: DataFrame, singles: DataFrame, buckets: int | None = N
     slice of the items.
     """
     spark = sets.sparkSession
-    b = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    items = singles.select(F.col("item"), F.pmod(F.xxhash64("item"), F.lit(b)).alias("_b"))
+    distinct_items = singles.select("item").distinct()
+    # never more buckets than items: each set is copied once per bucket
+    b = buckets or max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), distinct_items.count()))
+    items = distinct_items.select(F.col("item"), F.pmod(F.xxhash64("item"), F.lit(b)).alias("_b"))
     rep = sets.select("items", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(b - 1).cast("bigint"))).alias("_b"))
     joined = rep.join(items, "_b")
     return joined.select(itemset_union("items", F.array("item")).alias("items")).distinct()

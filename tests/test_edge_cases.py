@@ -1,4 +1,6 @@
-"""Single-operator edge cases on tiny DataFrames built in the tests."""
+"""Single-operator edge cases on tiny DataFrames built in the tests.
+
+Ids, genes and padded or repeated lines below are made up for the tests."""
 
 from __future__ import annotations
 
