@@ -146,10 +146,6 @@ def frequent_itemsets(pairs: DataFrame, *, tid: str, item: str, min_support: flo
     baskets = materialize(weighted_baskets(pairs, tid, item, weights, weight, groups), "baskets")
     patterns, threshold = weighted_patterns(baskets, tid, min_support, groups, min_count)
     patterns = materialize(patterns, "patterns")
-    # Patterns are few but each may grow into many candidates: spread them
-    # over all shuffle partitions so the generation is not done by the one
-    # task that reads a small file.
-    patterns = patterns.repartition(int(patterns.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     if groups:
         threshold = materialize(threshold, "thresholds")
         threshold = _broadcast_if_small(threshold, threshold.count())
@@ -169,7 +165,11 @@ def frequent_itemsets(pairs: DataFrame, *, tid: str, item: str, min_support: flo
     # pattern's weight, and the pattern's items above the set's largest item
     state = patterns.select(*groups, "w", F.posexplode("items").alias("_p", "_i0"), "items").select(
         *groups, "w", "_i0", F.slice("items", F.col("_p") + 2, F.size("items") - F.col("_p") - 1).alias("tail"))
-    state = state.filter(F.size("tail") > 0)
+    # Each (pattern, first item) row is an independent unit of work that may
+    # grow into many candidates; spreading these rows over all shuffle
+    # partitions splits even one very long basket across tasks.
+    partitions = int(patterns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    state = state.filter(F.size("tail") > 0).repartition(partitions)
     size = 1
     while max_size is None or size < max_size:
         members = [f"_i{j}" for j in range(size)]
