@@ -60,10 +60,16 @@ def patient_baskets(expression: DataFrame, cutoff: float = flt.CUTOFF) -> DataFr
     return agg.build_baskets(flt.filter_overexpressed(expression, cutoff))
 
 
+def overexpressed_rows(expression: DataFrame, cutoff: float = flt.CUTOFF) -> DataFrame:
+    """``(patient_id, gene_id)`` of every over-expressed measurement, repeats
+    kept (the miner's basket step removes them before its shuffle)."""
+    return flt.filter_overexpressed(expression, cutoff).select("patient_id", "gene_id")
+
+
 def mine_gene_sets(expression: DataFrame, patients: DataFrame, min_support: float = MIN_SUPPORT,
                    max_size: int | None = MAX_SIZE, diseases=CANCERS) -> DataFrame:
     """``frequent_gene_sets`` on read DataFrames (Parquet or parsed text)."""
-    sets = mining.frequent_itemsets(overexpressed_pairs(expression), tid="patient_id", item="gene_id",
+    sets = mining.frequent_itemsets(overexpressed_rows(expression), tid="patient_id", item="gene_id",
                                     min_support=min_support, max_size=max_size,
                                     weights=cohort_weights(patients, diseases))
     return sets.orderBy(F.col("support").desc(), F.col("items").asc())
@@ -116,7 +122,7 @@ def support_threshold(spark: SparkSession, folder: str, min_support: float = MIN
     """``n_transactions`` and ``min_count = n_transactions * min_support``."""
     expression, patients = _read(spark, folder)
     weights = cohort_weights(patients)
-    with_basket = weights.join(overexpressed_pairs(expression).select("patient_id").distinct(), "patient_id", "left_semi")
+    with_basket = weights.join(overexpressed_rows(expression).select("patient_id").distinct(), "patient_id", "left_semi")
     n = with_basket.agg(F.coalesce(F.sum("weight"), F.lit(0)).cast("bigint").alias("n_transactions"))
     return n.select("n_transactions", (F.col("n_transactions").cast("double") * F.lit(float(min_support))).alias("min_count"))
 
@@ -132,7 +138,7 @@ def item_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_itemsets(spark: SparkSession, folder: str, min_support: float = MIN_SUPPORT,
                       max_size: int = MAX_SIZE) -> DataFrame:
     """Frequent gene sets over every patient's basket (metadata not used)."""
-    return mining.frequent_itemsets(overexpressed_pairs(readers.read_expression(spark, folder)), tid="patient_id",
+    return mining.frequent_itemsets(overexpressed_rows(readers.read_expression(spark, folder)), tid="patient_id",
                                     item="gene_id", min_support=min_support, max_size=max_size)
 
 
@@ -153,7 +159,7 @@ def frequent_gene_sets_per_cancer(spark: SparkSession, folder: str, min_support:
                                   max_size: int = MAX_SIZE) -> DataFrame:
     """Frequent gene sets mined separately among each cancer's transactions."""
     expression, patients = _read(spark, folder)
-    return mining.frequent_itemsets(overexpressed_pairs(expression), tid="patient_id", item="gene_id",
+    return mining.frequent_itemsets(overexpressed_rows(expression), tid="patient_id", item="gene_id",
                                     min_support=min_support, max_size=max_size,
                                     weights=cancer_weights(patients), group_by=["disease"])
 
@@ -227,7 +233,7 @@ def approx_frequent_gene_sets(spark: SparkSession, folder: str, min_support: flo
     rate = approximate.sample_rate_for_itemsets(n, w, n_items, max_size, eps, delta)
     if rate >= 1.0:
         return frequent_gene_sets(spark, folder, min_support, max_size)
-    pairs = approximate.hash_sample(over_rows.select("patient_id", "gene_id"), "patient_id", rate, seed).distinct()
+    pairs = approximate.hash_sample(over_rows.select("patient_id", "gene_id"), "patient_id", rate, seed)
     sampled_weights = approximate.hash_sample(weights, "patient_id", rate, seed)
     sets = mining.frequent_itemsets(pairs, tid="patient_id", item="gene_id", min_support=min_support,
                                     max_size=max_size, weights=sampled_weights,
