@@ -209,7 +209,7 @@ def cohort_gene_rules(spark: SparkSession, folder: str, min_support: float = MIN
 
 def approx_frequent_gene_sets(spark: SparkSession, folder: str, min_support: float = MIN_SUPPORT,
                               max_size: int = MAX_SIZE, eps: float = 0.01, delta: float = 0.01,
-                              seed: int = 17) -> DataFrame:
+                              seed: int = 17, sample_rate: float | None = None) -> DataFrame:
     """Frequent gene sets of the cohort with estimated supports.
 
     The exact number of transactions N, the largest weight of one patient
@@ -221,7 +221,8 @@ def approx_frequent_gene_sets(spark: SparkSession, folder: str, min_support: flo
     ``(min_support + eps) N`` is then returned, none below
     ``(min_support - eps) N``, and every estimate is within ``eps N``, with
     probability ``1 - delta``.  When the bound needs all patients the result
-    is exact.
+    is exact.  ``sample_rate`` sets the share directly (the bound is then the
+    caller's choice).
     """
     expression, patients = _read(spark, folder)
     over_rows = flt.filter_overexpressed(expression)
@@ -230,7 +231,8 @@ def approx_frequent_gene_sets(spark: SparkSession, folder: str, min_support: flo
     stats = with_basket.agg(F.sum("weight").alias("n"), F.max("weight").alias("w")).first()
     n, w = (stats["n"] or 0), (stats["w"] or 1)
     n_items = over_rows.select("gene_id").distinct().count()
-    rate = approximate.sample_rate_for_itemsets(n, w, n_items, max_size, eps, delta)
+    rate = sample_rate if sample_rate is not None else approximate.sample_rate_for_itemsets(
+        n, w, n_items, max_size, eps, delta)
     if rate >= 1.0:
         return frequent_gene_sets(spark, folder, min_support, max_size)
     pairs = approximate.hash_sample(over_rows.select("patient_id", "gene_id"), "patient_id", rate, seed)
