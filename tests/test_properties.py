@@ -47,9 +47,17 @@ def _brute(rows, min_support, max_size, weighted=True, group=None):
     return out
 
 
+@pytest.fixture(params=["one_pass", "level_wise"])
+def miner_path(request, monkeypatch):
+    """Run the miner through both of its counting paths."""
+    if request.param == "level_wise":
+        monkeypatch.setattr(mining, "ONE_PASS_ROWS", -1)
+    return request.param
+
+
 @pytest.mark.parametrize("seed", [1, 2, 3])
 @pytest.mark.parametrize("max_size", [2, 4, None])
-def test_miner_equals_brute_force(spark, seed, max_size):
+def test_miner_equals_brute_force(spark, seed, max_size, miner_path):
     rows = _baskets(seed)
     pairs = spark.createDataFrame([(t, i) for t, items, _, _ in rows for i in items], "tid string, item int")
     weights = spark.createDataFrame([(t, w) for t, _, w, _ in rows], "tid string, weight int")
@@ -60,7 +68,7 @@ def test_miner_equals_brute_force(spark, seed, max_size):
     assert {(None, tuple(r["items"])): r.support for r in got.collect()} == _brute(rows, 0.2, max_size, weighted=False)
 
 
-def test_grouped_miner_equals_brute_force(spark):
+def test_grouped_miner_equals_brute_force(spark, miner_path):
     rows = _baskets(5, n=80)
     pairs = spark.createDataFrame([(t, i) for t, items, _, _ in rows for i in items], "tid string, item int")
     weights = spark.createDataFrame([(g, t, w) for t, _, w, g in rows], "grp string, tid string, weight int")
@@ -69,7 +77,7 @@ def test_grouped_miner_equals_brute_force(spark):
     assert {(r.grp, tuple(r["items"])): r.support for r in got.collect()} == _brute(rows, 0.25, 3, group=True)
 
 
-def test_every_subset_of_a_frequent_set_is_frequent(spark):
+def test_every_subset_of_a_frequent_set_is_frequent(spark, miner_path):
     rows = _baskets(8, n=100)
     pairs = spark.createDataFrame([(t, i) for t, items, _, _ in rows for i in items], "tid string, item int")
     found = {tuple(r["items"]) for r in mining.frequent_itemsets(pairs, tid="tid", item="item",
