@@ -106,7 +106,8 @@ def weighted_patterns(baskets: DataFrame, tid: str, min_support: float,
         frequent = support.join(threshold, groups).filter(F.col("_s").cast("double") >= F.col("min_count"))
     else:
         total = n.select(limit.alias("min_count")).first()
-        threshold = float(total["min_count"]) if total is not None else float("inf")
+        empty = total is None or total["min_count"] is None  # no transaction at all
+        threshold = float("inf") if empty else float(total["min_count"])
         frequent = support.filter(F.col("_s").cast("double") >= F.lit(threshold))
     frequent = frequent.select(*groups, "_x")
     values = None

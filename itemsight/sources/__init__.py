@@ -3,7 +3,9 @@ files the same data arrives in."""
 
 from itemsight.sources.tables import SCHEMAS, read_table, table_path
 from itemsight.sources.readers import (
+    CANCERS,
     cancer_pairs,
+    classify_itemset_lines,
     parse_expression_lines,
     parse_itemset_lines,
     parse_movie_lines,
@@ -16,11 +18,14 @@ from itemsight.sources.readers import (
     read_rating_keys,
     read_ratings,
     scan_text,
+    valid_patient_rows,
 )
 
 __all__ = [
+    "CANCERS",
     "SCHEMAS",
     "cancer_pairs",
+    "classify_itemset_lines",
     "parse_expression_lines",
     "parse_itemset_lines",
     "parse_movie_lines",
@@ -35,4 +40,5 @@ __all__ = [
     "read_table",
     "scan_text",
     "table_path",
+    "valid_patient_rows",
 ]

@@ -157,3 +157,12 @@ def test_misra_gries_error_bound(spark):
 def test_sample_rate_is_one_when_population_small():
     assert sample_rate_for_itemsets(10_000, 2, 20_000, 4, 0.01, 0.01) == 1.0
     assert sample_rate_for_itemsets(10**10, 2, 20_000, 4, 0.01, 0.01) < 0.01
+
+
+def test_miner_on_empty_input(spark, miner_path):
+    pairs = spark.createDataFrame([], "tid string, item int")
+    assert mining.frequent_itemsets(pairs, tid="tid", item="item", min_support=0.3, max_size=3).count() == 0
+    weights = spark.createDataFrame([], "grp string, tid string, weight int")
+    grouped = mining.frequent_itemsets(pairs, tid="tid", item="item", min_support=0.3, max_size=3,
+                                       weights=weights, group_by=["grp"])
+    assert grouped.count() == 0
