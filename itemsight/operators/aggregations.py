@@ -22,8 +22,15 @@ def average_by_key(df: DataFrame, key: str, value: str, avg_name: str = "avg", c
 
 
 def build_baskets(pairs: DataFrame, id_col: str = "patient_id", item_col: str = "gene_id") -> DataFrame:
-    """``(id, items)``: each id's distinct items, ascending."""
-    return pairs.groupBy(id_col).agg(F.array_sort(F.collect_set(item_col)).alias("items"))
+    """``(id, items)``: each id's distinct items, ascending.
+
+    Pairs are de-duplicated first, shuffled by (id, item): an id holding a
+    third of all rows is spread over the item hash, and the second shuffle
+    sends each distinct pair once, so no task merges one partial set per
+    map task for a hot id.
+    """
+    distinct = pairs.select(id_col, item_col).distinct()
+    return distinct.groupBy(id_col).agg(F.array_sort(F.collect_list(item_col)).alias("items"))
 
 
 def distinct_itemsets(itemsets: DataFrame) -> DataFrame:

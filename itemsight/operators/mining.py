@@ -7,8 +7,8 @@ cancer type separately).
 
 The job follows the Apriori principle but is written for Spark's shuffle:
 
-1. The pairs are grouped once into baskets (the only shuffle of the raw
-   data), joined to their weights and written.  From that table each item's
+1. The pairs are de-duplicated and grouped into baskets, joined to their
+   weights and written; nothing later reads the raw data again.  From that table each item's
    weighted count is summed; an item is frequent when it reaches
    ``N * min_support`` (compared in double precision, equality passes), where
    ``N`` is the weighted number of transactions that have any item.
@@ -44,6 +44,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemsight.functions.itemsets import itemset_union
+from itemsight.operators.aggregations import build_baskets
 from itemsight.session import materialize
 
 # A level's frequent sets are broadcast into the next join only when counted
@@ -68,14 +69,14 @@ def weighted_baskets(pairs: DataFrame, tid: str, item: str, weights: DataFrame |
     """``(groups..., tid, items, w)``: each transaction's distinct items
     (ascending) with the number of transactions it stands for.
 
-    This is the one shuffle of the raw pairs; ``collect_set`` removes
-    repeated pairs before the shuffle, so a patient measured many times
-    sends each gene once per task.
+    Baskets are built from de-duplicated pairs (``build_baskets``), so a
+    transaction id holding a large share of all rows is spread over the
+    items before its basket is assembled.
     """
     groups = list(group_by)
     if weights is None and groups:
         raise ValueError("group_by needs a weights table that carries the group columns")
-    baskets = pairs.groupBy(tid).agg(F.array_sort(F.collect_set(item)).alias("items"))
+    baskets = build_baskets(pairs, tid, item)
     if weights is None:
         return baskets.select(tid, "items", F.lit(1).cast("bigint").alias("w"))
     wsel = weights.select(*groups, tid, F.col(weight).cast("bigint").alias("w"))

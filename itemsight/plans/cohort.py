@@ -168,14 +168,16 @@ def cohort_gene_counts(spark: SparkSession, folder: str, cutoff: float = flt.CUT
     cancer over-expressing the gene, ``cohort`` = distinct patients with that
     cancer and any measurement at all.
 
-    One aggregation per patient over a single scan gives both the measured
-    patients and their over-expressed genes (repeats removed before the
-    shuffle); it meets the per-patient cancers one row to a few.
+    One pass over the measurements gives both the measured patients and
+    their over-expressed genes (de-duplicated, then listed per patient); it
+    meets the per-patient cancers one row to a few.
     """
     expression = readers.read_expression(spark, folder)
     over = flt.above("expression_value", cutoff)
-    per_patient = expression.groupBy("patient_id").agg(
-        F.collect_set(F.when(over, F.col("gene_id"))).alias("_genes"))
+    # distinct (patient, over-expressed gene or null) first, so a hot
+    # patient is spread over the gene hash before its list is assembled
+    marked = expression.select("patient_id", F.when(over, F.col("gene_id")).alias("_g")).distinct()
+    per_patient = marked.groupBy("patient_id").agg(F.collect_list("_g").alias("_genes"))
     has = readers.cancer_pairs(readers.read_patients(spark, folder), diseases).distinct()
     joined = has.join(per_patient, "patient_id")
     cohort = joined.groupBy("disease").agg(F.count(F.lit(1)).alias("cohort"))
