@@ -1,8 +1,13 @@
-"""Command line: ``python -m itemsight JOB --tables FOLDER [--output FOLDER] [--set NAME=VALUE ...]``.
+"""Command line: ``python -m itemsight JOB (--tables FOLDER | --*-text PATH ...) [--output FOLDER] [--set NAME=VALUE ...]``.
 
-Runs one job over a folder of tables.  The five main analyses write their
-text output to ``--output`` when it is given; every job shows up to 100 rows
-of its result otherwise.  Submit it with ``spark-submit`` to run on a cluster.
+Runs one job over a folder of Parquet tables, or (for the main analyses) over
+the delimited text exports: ``--expression-text`` (patient,gene,value lines
+with a ``patientid`` header), ``--patients-text`` (six-field metadata lines),
+``--movies-text`` (id,title,genres), ``--ratings-text`` (user,movie,rating,
+timestamp) and ``--itemsets-text`` (support<TAB>items).  The main analyses
+write their text output to ``--output`` when it is given; every job shows up
+to 100 rows of its result otherwise.  Submit it with ``spark-submit`` to run
+on a cluster.
 """
 
 from __future__ import annotations
@@ -13,8 +18,10 @@ import ast
 from pyspark.sql import SparkSession
 
 from itemsight import streaming
+from itemsight.operators import rules as rule_ops
 from itemsight.plans import cohort, genesets, movies, rules
 from itemsight.sinks import text as sink
+from itemsight.sources import readers
 
 # jobs whose result has a text layout of its own
 WRITERS = {
@@ -39,10 +46,41 @@ def _all_jobs() -> dict:
     return jobs
 
 
+def _from_text(spark: SparkSession, args, params: dict):
+    """Run one of the main analyses on parsed text inputs."""
+    def lines(path):
+        if not path:
+            raise SystemExit(f"{args.job} needs its text inputs (see --help)")
+        return readers.scan_text(spark, path)
+
+    if args.job in ("cohort_marker_counts", "frequent_gene_sets", "cohort_gene_rules"):
+        expression = readers.parse_expression_lines(lines(args.expression_text))
+        patients = readers.parse_patient_lines(lines(args.patients_text))
+        if args.job == "cohort_marker_counts":
+            return cohort.marker_counts(expression, patients, **params)
+        confidence = params.pop("min_confidence", 0.6)
+        sets = genesets.mine_gene_sets(expression, patients, **params)
+        return sets if args.job == "frequent_gene_sets" else rule_ops.association_rules(sets, confidence)
+    if args.job == "association_rules":
+        itemsets = readers.parse_itemset_lines(lines(args.itemsets_text))
+        return rule_ops.association_rules(itemsets, **params)
+    if args.job in ("genre_average_rating", "genre_top_movies"):
+        catalog = readers.parse_movie_lines(lines(args.movies_text))
+        ratings = readers.parse_rating_lines(lines(args.ratings_text),
+                                             movie_field=params.pop("movie_field", 1),
+                                             header=params.pop("header", False))
+        if args.job == "genre_average_rating":
+            return movies.genre_averages(catalog, ratings)
+        return movies.top_lists(catalog, ratings, **params)
+    raise SystemExit(f"{args.job} reads Parquet tables only (use --tables)")
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="itemsight")
     parser.add_argument("job")
-    parser.add_argument("--tables", required=True, help="folder with <table>.parquet inputs")
+    parser.add_argument("--tables", help="folder with <table>.parquet inputs")
+    for name in ("expression", "patients", "movies", "ratings", "itemsets"):
+        parser.add_argument(f"--{name}-text", help=f"delimited text input for {name}")
     parser.add_argument("--output", help="folder for text output (created; must not exist)")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="job parameter")
     args = parser.parse_args(argv)
@@ -54,6 +92,14 @@ def main(argv=None) -> None:
         except (ValueError, SyntaxError):
             params[key] = value
     spark = SparkSession.builder.appName(f"itemsight-{args.job}").getOrCreate()
+    if args.tables is None:
+        result = _from_text(spark, args, params)
+        lines = WRITERS[args.job][1]
+        if args.output:
+            sink.write_lines(lines(result), args.output)
+        else:
+            result.show(100, truncate=False)
+        return
     if args.job in WRITERS:
         job, lines = WRITERS[args.job]
         result = job(spark, args.tables, **params)
