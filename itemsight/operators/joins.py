@@ -2,7 +2,7 @@
 
 Both sides are reduced to one row per join key (with a multiplicity) before
 they meet, so a key that is hot on both sides never multiplies inside one
-task; where the contract asks for the many-to-many rows themselves they are
+task; where the result is the many-to-many rows themselves they are
 expanded after the join by ``replicate_rows``.
 """
 

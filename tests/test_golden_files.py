@@ -111,7 +111,7 @@ def test_marker_counts_file_to_file(spark, scratch, gene_inputs):
 
 def test_gene_sets_and_rules_file_to_file(spark, scratch, gene_inputs):
     sets = genesets.mine_gene_sets(*gene_inputs, min_support=0.3, max_size=4)
-    out = os.path.join(scratch, "task2")
+    out = os.path.join(scratch, "sets")
     sink.write_lines(sink.itemset_lines(sets), out)
     lines = [r.line for r in sink.read_lines(spark, out).collect()]
     assert lines == ["5\t42", "4\t7", "3\t7\t42", "2\t7\t9", "2\t7\t9\t42", "2\t9", "2\t9\t42",
@@ -119,7 +119,7 @@ def test_gene_sets_and_rules_file_to_file(spark, scratch, gene_inputs):
     # the written file is the input of the rule job
     itemsets = readers.parse_itemset_lines(readers.scan_text(spark, out))
     found = rules.association_rules(itemsets, 0.6)
-    rule_out = os.path.join(scratch, "task3")
+    rule_out = os.path.join(scratch, "rules")
     sink.write_lines(sink.rule_lines(found), rule_out)
     assert [r.line for r in sink.read_lines(spark, rule_out).collect()] == [
         "7 9\t42\t1.0", "9\t7\t1.0", "9\t42\t1.0", "9 42\t7\t1.0", "100\t42\t1.0",
