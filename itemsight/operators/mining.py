@@ -293,10 +293,10 @@ def extend_itemsets_broadcast(sets: DataFrame, singles: DataFrame) -> DataFrame:
     at most ``BROADCAST_ITEMS`` they are shipped to every task as one array
     literal and each set is extended in place, with no shuffle before the
     final distinct.  Larger item lists take the bucketed path."""
-    count = singles.select("item").distinct().count()
-    if count > BROADCAST_ITEMS:
+    head = singles.select("item").distinct().limit(BROADCAST_ITEMS + 1).collect()
+    if len(head) > BROADCAST_ITEMS:
         return extend_itemsets(sets, singles)
-    values = sorted(r["item"] for r in singles.select("item").distinct().collect())
+    values = sorted(r["item"] for r in head)
     lit_items = F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<int>")
     unions = F.transform(lit_items, lambda g: itemset_union(F.col("items"), F.array(g)))
     return sets.select(F.explode(unions).alias("items")).distinct()

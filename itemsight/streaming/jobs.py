@@ -2,8 +2,10 @@
 
 Each job streams one table, keeps the smallest state that answers its
 question (per-movie counts, per-disease counts, per-(genre, day) sums) and
-refreshes its result folder after every batch.  ``run_*`` helpers return the
-current result as a DataFrame once all available input has been processed.
+refreshes its result folder after every batch.  A call processes everything
+that has arrived since the previous call with the same ``checkpoint`` and
+``output`` (or all input, for new folders) and returns the current result;
+scheduling it repeatedly, or as often as files land, keeps the result fresh.
 """
 
 from __future__ import annotations
@@ -48,13 +50,11 @@ def _locations(spark: SparkSession, label: str, checkpoint: str | None, output:
     return checkpoint or f"{root}/checkpoint", output or f"{root}/result"
 
 
-def _run(stream: DataFrame, mode: str, writer, checkpoint: str, once: bool = True):
+def _run(stream: DataFrame, mode: str, writer, checkpoint: str) -> None:
+    """Process every file that has arrived since the last run, in micro-batches,
+    then stop.  Scheduling the job again continues from the checkpoint."""
     query = stream.writeStream.outputMode(mode).foreachBatch(writer).option("checkpointLocation", checkpoint)
-    query = query.trigger(availableNow=True) if once else query.trigger(processingTime="10 seconds")
-    handle = query.start()
-    if once:
-        handle.awaitTermination()
-    return handle
+    query.trigger(availableNow=True).start().awaitTermination()
 
 
 # --------------------------------------------------------------------------
