@@ -17,7 +17,7 @@ from itemsight.functions.text import trim_control
 from itemsight.operators import filters as flt
 from itemsight.operators import generators as gen
 from itemsight.operators.ranking import top_k_per_group
-from itemsight.session import scratch_path
+from itemsight.session import materialize, scratch_path
 from itemsight.sources import readers
 from itemsight.sources.tables import SCHEMAS, table_path
 from itemsight.streaming.results import changelog_writer, latest_per_key, latest_snapshot, snapshot_writer
@@ -74,7 +74,10 @@ def cohort_marker_counts_stream(spark: SparkSession, folder: str, checkpoint: st
     markers = flt.filter_marker_gene(rows.select(trim_control("patient_id").alias("patient_id"), "gene_id",
                                                  "expression_value"))
     pairs = readers.cancer_pairs(readers.read_patients(spark, folder))
-    per_patient = pairs.groupBy("patient_id", "disease").agg(F.count(F.lit(1)).alias("_n"))
+    # the metadata is fixed for the run: aggregate and write it once, so each
+    # micro-batch joins a small written table instead of re-reading the source
+    per_patient = materialize(pairs.groupBy("patient_id", "disease").agg(F.count(F.lit(1)).alias("_n")),
+                              "stream-cancers")
     counts = markers.select("patient_id").join(per_patient, "patient_id").groupBy("disease").agg(
         F.sum("_n").alias("count"))
 
@@ -91,7 +94,9 @@ def cohort_marker_counts_stream(spark: SparkSession, folder: str, checkpoint: st
 # --------------------------------------------------------------------------
 
 def _movie_entries(spark: SparkSession, folder: str) -> DataFrame:
-    return gen.explode_genres(readers.read_movies(spark, folder))
+    """The catalog's genre entries, written once for the run (the catalog is
+    fixed while ratings stream)."""
+    return materialize(gen.explode_genres(readers.read_movies(spark, folder)), "stream-entries")
 
 
 def genre_average_rating_stream(spark: SparkSession, folder: str, checkpoint: str | None = None,
