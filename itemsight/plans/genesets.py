@@ -207,6 +207,19 @@ def cohort_gene_rules(spark: SparkSession, folder: str, min_support: float = MIN
     return association_rules(sets, min_confidence)
 
 
+def cohort_gene_rules_via_file(spark: SparkSession, folder: str, output: str | None = None,
+                               min_confidence: float = 0.6) -> DataFrame:
+    """The two-step form of ``cohort_gene_rules``: the frequent gene sets are
+    written as an itemset text file (``output``, or a new folder under the
+    checkpoint folder), read back with the itemset reader, and turned into
+    rules, as when mining and rule derivation run as separate jobs.  The
+    result equals ``cohort_gene_rules``."""
+    path = output or scratch_path(spark, "gene-set-file")
+    sink.write_lines(sink.itemset_lines(frequent_gene_sets(spark, folder)), path)
+    itemsets = readers.parse_itemset_lines(sink.read_lines(spark, path))
+    return association_rules(itemsets, min_confidence)
+
+
 def approx_frequent_gene_sets(spark: SparkSession, folder: str, min_support: float = MIN_SUPPORT,
                               max_size: int = MAX_SIZE, eps: float = 0.01, delta: float = 0.01,
                               seed: int = 17, sample_rate: float | None = None) -> DataFrame:
@@ -383,3 +396,5 @@ def _per_cancer_sql(max_size: int) -> str:
 
 
 FREQUENT_GENE_SETS_PER_CANCER_SQL = _per_cancer_sql(MAX_SIZE)
+
+COHORT_GENE_RULES_VIA_FILE_SQL = COHORT_GENE_RULES_SQL
