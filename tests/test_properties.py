@@ -10,7 +10,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from itemsight.functions.numbers import shortest_decimal
 from itemsight.operators import generators as gen
