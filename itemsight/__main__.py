@@ -76,8 +76,10 @@ def _from_text(spark: SparkSession, args, params: dict):
 
 
 def main(argv=None) -> None:
-    parser = argparse.ArgumentParser(prog="itemsight")
-    parser.add_argument("job")
+    parser = argparse.ArgumentParser(prog="itemsight", description=__doc__,
+                                     formatter_class=argparse.RawDescriptionHelpFormatter)
+    parser.add_argument("job", help="job name, e.g. cohort_marker_counts, frequent_gene_sets, association_rules, "
+                                    "genre_average_rating, genre_top_movies (any job of itemsight.plans)")
     parser.add_argument("--tables", help="folder with <table>.parquet inputs")
     for name in ("expression", "patients", "movies", "ratings", "itemsets"):
         parser.add_argument(f"--{name}-text", help=f"delimited text input for {name}")
