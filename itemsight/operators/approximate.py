@@ -7,23 +7,18 @@
   at most ``max_size`` items).  The filter runs at the scan, so everything
   after it handles only the sample.
 
-* ``misra_gries``: mergeable frequent-items summaries (Misra-Gries counters,
-  merged as in Agarwal et al., "Mergeable summaries", PODS 2012).  With k
-  counters per group, every kept count underestimates the true weighted
-  count by at most ``n / (k + 1)``, deterministically, where n is the group's
-  total weight.  Summaries are built per partition and merged in two salted
-  levels, so no task ever receives more than a bounded number of counters
-  per group, whatever the data size or skew.
+* ``sketch_size``: the number of counters for Spark's built-in
+  frequent-items sketch (``approx_top_k``, mergeable summaries in the sense
+  of Agarwal et al., "Mergeable summaries", PODS 2012) so that count errors
+  stay below a share ``eps`` of the summarised weight.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def sample_rate_for_itemsets(n: float, max_weight: float, n_items: int, max_size: int,
@@ -54,52 +49,12 @@ def hash_sample(df: DataFrame, key: str, rate: float, seed: int = 17) -> DataFra
     return df.filter(unit < F.lit(float(rate)))
 
 
-def misra_gries(rows: DataFrame, group: list[str], keys: list[str], weight: str, counters: int,
-                fanout: int = 64) -> DataFrame:
-    """Per group, at most ``counters`` items ``keys`` with an underestimate of
-    their summed ``weight`` (error at most group total / (counters + 1)).
-
-    Returns ``(group..., keys..., count)``.
-    """
-    def _prune(frame: pd.DataFrame) -> pd.DataFrame:
-        """Sum equal items, then keep at most ``counters`` per group: subtract
-        the (counters + 1)-th largest count and drop what is not positive.
-        (Nested so that it travels with the tasks' closures.)"""
-        if frame.empty:
-            return frame
-        frame = frame.astype({"count": "int64"})
-        summed = frame.groupby(group + keys, sort=False, dropna=False)["count"].sum().reset_index()
-        out = []
-        for _, part in summed.groupby(group, sort=False, dropna=False):
-            if len(part) > counters:
-                cut = part["count"].nlargest(counters + 1).iloc[-1]
-                part = part.assign(count=part["count"] - cut)
-                part = part[part["count"] > 0]
-            out.append(part)
-        return pd.concat(out, ignore_index=True) if out else summed
-
-    fields = [rows.schema[c] for c in group + keys]
-    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in fields]
-                          + [T.StructField("count", T.LongType(), False)])
-    cols = group + keys
-
-    def partial(batches):
-        summary = None
-        for pdf in batches:
-            frame = pdf[cols].copy()
-            frame["count"] = pdf[weight].astype("int64")
-            summary = _prune(frame if summary is None else pd.concat([summary, frame], ignore_index=True))
-        if summary is not None and not summary.empty:
-            summary["count"] = summary["count"].astype("int64")
-            yield summary[cols + ["count"]]
-
-    partials = rows.select(*cols, F.col(weight)).mapInPandas(partial, schema)
-
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        merged = _prune(pdf[cols + ["count"]])
-        merged["count"] = merged["count"].astype("int64")
-        return merged[cols + ["count"]]
-
-    salted = partials.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(fanout)))
-    first = salted.groupBy(*group, "_salt").applyInPandas(lambda pdf: merge(pdf), schema)
-    return first.groupBy(*group).applyInPandas(merge, schema)
+def sketch_size(eps: float) -> int:
+    """Counters for a frequent-items sketch whose count error stays below
+    ``eps`` of the stream's weight: the frequent-items sketch errs by at most
+    about 3.5 / counters of it, so the next power of two above 3.5 / eps."""
+    need = 3.5 / float(eps)
+    size = 1
+    while size < need:
+        size *= 2
+    return min(size, 1_000_000)

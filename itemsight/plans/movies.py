@@ -8,8 +8,6 @@ user rates cost one partial row per task, not one row per rating.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -252,29 +250,31 @@ def movie_association_rules(spark: SparkSession, folder: str, min_support: float
 def approx_genre_top_movies(spark: SparkSession, folder: str, k: int = 5, eps: float = 0.001) -> DataFrame:
     """Approximate k most-rated entries per genre with estimated counts.
 
-    Every rating is weighted by the number of identical catalog entries of
-    its movie in each genre and fed into per-genre Misra-Gries summaries
-    with ``ceil(1/eps)`` counters, built per partition and merged.  Each
-    estimate is at most ``eps * n_g`` below the entry's true count (n_g: the
-    genre's total), deterministically, so the returned entries are within
-    ``eps * n_g`` of the true k-th count.  No per-movie shuffle of the
-    ratings is needed: the catalog side is broadcast when its size is
-    checked small, and only bounded summaries move.
+    Every rating is paired with each genre of its movie (the catalog's
+    distinct (genre, movie) pairs are broadcast when counted small) and fed
+    into Spark's built-in frequent-items sketch, ``approx_top_k``, one per
+    genre.  The sketches are built per task and merged before the shuffle,
+    so only bounded summaries move and no per-movie table is formed.  With
+    ``sketch_size(eps)`` counters a count is off by at most about
+    ``3.5 / counters`` of the genre's total, below ``eps``; the k movies with
+    the largest estimates give the genre's k best entries (each movie has at
+    least one entry), ranked by estimate, then title, then movie id.
     """
     entries = genre_entries(read_table(spark, folder, "movies")).groupBy("genre", "movie_id", "title").agg(
         F.count(F.lit(1)).alias("mult"))
-    entry_rows = entries.count()
-    side = F.broadcast(entries) if entry_rows <= BROADCAST_ENTRY_ROWS else entries
-    ratings = readers.read_rating_keys(spark, folder)
-    weighted = ratings.join(side, "movie_id")
-    counters = int(math.ceil(1.0 / eps))
-    summary = approximate.misra_gries(weighted, ["genre"], ["movie_id", "title"], "mult", counters)
-    per_entry = summary.join(entries, ["genre", "movie_id", "title"]).select(
-        "genre", "movie_id", "title", "mult", (F.col("count") / F.col("mult")).cast("bigint").alias("rating_count"))
+    pairs = entries.select("genre", "movie_id").distinct()
+    side = F.broadcast(pairs) if pairs.count() <= BROADCAST_ENTRY_ROWS else pairs
+    rated = readers.read_rating_keys(spark, folder).join(side, "movie_id")
+    sketch = f"approx_top_k(movie_id, {int(k)}, {approximate.sketch_size(eps)})"
+    tops = rated.groupBy("genre").agg(F.expr(sketch).alias("_top"))
+    estimates = tops.select("genre", F.explode("_top").alias("_e")).select(
+        "genre", F.col("_e.item").alias("movie_id"), F.col("_e.count").alias("rating_count"))
+    per_entry = estimates.join(entries, ["genre", "movie_id"])
     copies = per_entry.select("genre", "movie_id", "title", "rating_count",
                               F.explode(F.array_repeat(F.lit(0), F.least(F.col("mult"), F.lit(k)).cast("int"))).alias("_c"))
     ranked = top_k_op(copies, "genre", entry_order(), k)
-    return ranked.select("genre", F.col("rank").cast("int").alias("rank"), "movie_id", "title", "rating_count")
+    return ranked.select("genre", F.col("rank").cast("int").alias("rank"), "movie_id", "title",
+                         F.col("rating_count").cast("bigint").alias("rating_count"))
 
 
 # --------------------------------------------------------------------------

@@ -6,12 +6,14 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 
+import pytest
+
 from itemsight.plans import genesets, movies
 
 
-def test_approx_top_movies_within_bounds(spark, data_dir):
+@pytest.mark.parametrize("eps", [0.001, 0.05, 0.2])
+def test_approx_top_movies_within_bounds(spark, data_dir, eps):
     folder = os.path.join(data_dir, "odd")
-    eps = 0.001
     exact = defaultdict(dict)
     totals = defaultdict(int)
     for r in movies.join_genre_counts(spark, folder).collect():

@@ -21,7 +21,8 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("job", [cohort.cohort_marker_counts, rules.association_rules, cohort.order_by_count,
                                  movies.genre_average_rating, movies.genre_top_movies,
-                                 cohort.join_disease_expression, movies.genre_rating_stats])
+                                 cohort.join_disease_expression, movies.genre_rating_stats,
+                                 movies.approx_genre_top_movies])
 def test_no_python_or_pairwise_join(spark, data_dir, job):
     plan = _plan(job(spark, os.path.join(data_dir, "sf0.001")))
     for node in PYTHON_NODES + PAIRWISE_JOINS:

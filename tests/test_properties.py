@@ -14,7 +14,7 @@ import pytest
 from itemsight.functions.numbers import shortest_decimal
 from itemsight.operators import generators as gen
 from itemsight.operators import mining
-from itemsight.operators.approximate import misra_gries, sample_rate_for_itemsets
+from itemsight.operators.approximate import sample_rate_for_itemsets, sketch_size
 from itemsight.operators.ranking import global_rank
 from itemsight.operators.skew import replicate_rows
 
@@ -137,20 +137,10 @@ def test_shortest_decimal_round_trips(spark):
         assert r.fs == want_f, (r.f, r.fs, want_f)
 
 
-def test_misra_gries_error_bound(spark):
-    rng = random.Random(2)
-    items = [f"m{min(int(rng.expovariate(0.05)), 400)}" for _ in range(20_000)]
-    df = spark.createDataFrame([(("g1" if i % 3 else "g2"), it, 1) for i, it in enumerate(items)],
-                               "g string, item string, w int").repartition(6)
-    counters = 20
-    summary = misra_gries(df, ["g"], ["item"], "w", counters).collect()
-    exact = Counter((("g1" if i % 3 else "g2"), it) for i, it in enumerate(items))
-    totals = Counter(g for g, _ in exact.elements())
-    assert summary
-    for r in summary:
-        true = exact[(r.g, r.item)]
-        assert r["count"] <= true
-        assert true - r["count"] <= totals[r.g] / (counters + 1)
+def test_sketch_size_covers_eps():
+    for eps in (0.2, 0.05, 0.001):
+        size = sketch_size(eps)
+        assert 3.5 / size <= eps and size & (size - 1) == 0
 
 
 def test_sample_rate_is_one_when_population_small():
