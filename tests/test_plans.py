@@ -40,3 +40,21 @@ def test_top_k_is_limited_before_the_shuffle(spark, data_dir):
     plan = _plan(movies.top_k_per_group(spark, os.path.join(data_dir, "sf0.001")))
     assert "WindowGroupLimit" in plan
     assert "ReadSchema: struct<movie_id:bigint>" in plan
+
+
+def test_no_job_runs_python_on_executors(spark, data_dir):
+    """Every job of the plans modules, planned over the smallest tables."""
+    import inspect
+
+    from itemsight.plans import genesets
+
+    folder = os.path.join(data_dir, "sf0.001")
+    for module in (cohort, genesets, movies, rules):
+        for name, job in vars(module).items():
+            if not inspect.isfunction(job) or job.__module__ != module.__name__ or name.startswith("_"):
+                continue
+            if list(inspect.signature(job).parameters)[:2] != ["spark", "folder"] or name.startswith("write"):
+                continue
+            plan = _plan(job(spark, folder))
+            for node in PYTHON_NODES:
+                assert node not in plan, (name, node)
