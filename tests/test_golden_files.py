@@ -89,8 +89,8 @@ def _lines(spark, scratch, name, text):
 
 @pytest.fixture()
 def gene_inputs(spark, scratch):
-    expression = readers.parse_expression_lines(_lines(spark, scratch, "GEO.txt", EXPRESSION))
-    patients = readers.parse_patient_lines(_lines(spark, scratch, "PatientMetaData.txt", PATIENTS))
+    expression = readers.parse_expression_lines(_lines(spark, scratch, "expression.txt", EXPRESSION))
+    patients = readers.parse_patient_lines(_lines(spark, scratch, "metadata.txt", PATIENTS))
     return expression, patients
 
 
