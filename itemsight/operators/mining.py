@@ -309,41 +309,49 @@ def count_support(candidates: DataFrame, transactions: DataFrame) -> DataFrame:
 
     Transactions are first cut down to the items that occur in some
     candidate and merged into weighted patterns.  Candidates are then found
-    inside each pattern through a table of candidate prefixes: a partial set
-    is extended only while it is a prefix of some candidate, so the work is
-    the number of (pattern, candidate prefix) containments, never
-    candidates x transactions.
+    inside each pattern through tables of candidate prefixes: a partial set
+    (held as scalar columns) is extended only while it is a prefix of some
+    candidate, so the work is the number of (pattern, candidate prefix)
+    containments, never candidates x transactions.
     """
-    cands = candidates.select(F.array_sort(F.array_distinct("items")).alias("items")).distinct()
-    cands = materialize(cands)
+    cands = materialize(candidates.select(F.array_sort(F.array_distinct("items")).alias("items")).distinct(),
+                        "candidates")
     universe = cands.select(F.explode("items").alias("_x")).distinct()
     grouped = transactions.groupBy("items").agg(F.count(F.lit(1)).alias("w"))
     flagged = grouped.select("items", "w", F.explode(F.array_distinct("items")).alias("_x")).join(
-        universe.withColumn("_in", F.lit(True)), "_x", "left")
-    restricted = flagged.groupBy("items").agg(
-        F.array_sort(F.collect_list(F.when(F.col("_in"), F.col("_x")))).alias("_r"), F.first("w").alias("w"))
-    patterns = materialize(restricted.groupBy(F.col("_r").alias("items")).agg(F.sum("w").alias("w"))
-                           .filter(F.size("items") > 0))
-
-    longest = cands.agg(F.max(F.size("items"))).first()[0] or 0
-    prefixes = cands.select(F.explode(F.sequence(F.lit(1), F.size("items"))).alias("_j"), "items").select(
-        F.slice("items", 1, F.col("_j")).alias("set")).distinct()
-    state = patterns.select("items", "w", F.explode("items").alias("_x")).select(
-        "items", "w", F.array("_x").alias("set")).join(prefixes, "set", "left_semi")
+        universe, "_x", "left_semi")
+    restricted = flagged.groupBy("items").agg(F.array_sort(F.collect_list("_x")).alias("_r"), F.first("w").alias("w"))
+    patterns = materialize(restricted.groupBy(F.col("_r").alias("items")).agg(F.sum("w").alias("w")), "patterns")
+
+    # every candidate prefix, flagged when it is a whole candidate, written
+    # once; one small collect gives each length's row count
+    lengths = F.sequence(F.lit(1), F.size("items"))
+    prefixes = cands.select("items", F.explode(lengths).alias("_len")).select(
+        "_len", F.slice("items", 1, F.col("_len")).alias("_pre"), (F.size("items") == F.col("_len")).alias("_whole"))
+    prefixes = materialize(prefixes.groupBy("_len", "_pre").agg(F.max("_whole").alias("_whole")), "prefixes")
+    per_length = {r["_len"]: r["n"] for r in prefixes.groupBy("_len").agg(F.count(F.lit(1)).alias("n")).collect()}
+    longest = max(per_length, default=0)
+
+    state = patterns.select("w", F.posexplode("items").alias("_p", "_i0"), "items").select(
+        "w", "_i0", F.slice("items", F.col("_p") + 2, F.size("items") - F.col("_p") - 1).alias("tail"))
     hits = []
     for size in range(1, longest + 1):
+        members = [f"_i{j}" for j in range(size)]
         if size > 1:
-            state = state.select(
-                "items", "w", "set",
-                F.explode(F.filter("items", lambda y: y > F.element_at("set", -1))).alias("_x"),
-            ).select("items", "w", F.concat("set", F.array("_x")).alias("set")).join(prefixes, "set", "left_semi")
-        hits.append(state.filter(F.size("set") == size).select("set", "w"))
-    counted = hits[0] if hits else None
+            new = members[-1]
+            state = state.select("w", *members[:-1], F.posexplode("tail").alias("_p", new), "tail").select(
+                "w", *members, F.slice("tail", F.col("_p") + 2, F.size("tail") - F.col("_p") - 1).alias("tail"))
+        level = prefixes.filter(F.col("_len") == F.lit(size)).select(
+            *[F.element_at("_pre", j + 1).alias(f"_i{j}") for j in range(size)], "_whole")
+        level = _broadcast_if_small(level, per_length[size])
+        state = state.join(level, members, "left_semi")
+        found = state.join(level.filter("_whole"), members, "left_semi")
+        hits.append(found.groupBy(*members).agg(F.sum("w").alias("support")).select(
+            F.array(*members).alias("items"), "support"))
+    if not hits:
+        return cands.select("items", F.lit(0).cast("bigint").alias("support"))
+    counted = hits[0]
     for h in hits[1:]:
         counted = counted.unionByName(h)
-    if counted is None:
-        return cands.select("items", F.lit(0).cast("bigint").alias("support"))
-    sums = counted.join(cands.select(F.col("items").alias("set")), "set", "left_semi").groupBy("set").agg(
-        F.sum("w").alias("support"))
-    return cands.join(sums.withColumnRenamed("set", "items"), "items", "left").select(
+    return cands.join(counted, "items", "left").select(
         "items", F.coalesce("support", F.lit(0)).cast("bigint").alias("support"))
