@@ -131,16 +131,20 @@ def read_movies(spark: SparkSession, folder: str) -> DataFrame:
     return df.filter(F.col("genres").isNotNull() & (F.col("genres") != F.lit("")))
 
 
-def parse_movie_lines(lines: DataFrame) -> DataFrame:
+def parse_movie_lines(lines: DataFrame, header: bool = False) -> DataFrame:
     """``id,title,genres`` lines where the title may hold unquoted commas.
 
     The first field is the id, the last the genre list, and everything between
     is joined back with commas as the title (quote marks kept).  Lines with
-    fewer than three fields, or an empty genre list, are dropped.
+    fewer than three fields, or an empty genre list, are dropped.  With
+    ``header`` a line whose id field is not a number (the column names) is
+    skipped; without it such a line fails the id cast.
     """
     fields = split_dropping_trailing(F.col("line"), ",")
     n = F.size(fields)
     rows = lines.select(fields.alias("f"), n.alias("n")).filter(F.col("n") >= 3)
+    if header:
+        rows = rows.filter(is_decimal_digits(trim_control(F.get(F.col("f"), 0))))
     return rows.select(
         F.get(F.col("f"), 0).cast("bigint").alias("movie_id"),
         F.array_join(F.slice(F.col("f"), 2, F.col("n") - 2), ",").alias("title"),

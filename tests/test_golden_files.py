@@ -170,3 +170,9 @@ def test_ratings_header_is_skipped_when_asked(spark, scratch):
     parsed = readers.parse_rating_lines(_lines(spark, scratch, "rh.csv", text), header=True)
     assert parsed.count() == 13
     assert parsed.filter(F.col("movie_id").isNull()).count() == 0
+
+
+def test_movie_header_is_skipped_when_asked(spark, scratch):
+    text = "movieId,title,genres\n" + MOVIES
+    parsed = readers.parse_movie_lines(_lines(spark, scratch, "mh.csv", text), header=True)
+    assert sorted(r.movie_id for r in parsed.collect()) == [1, 2, 3, 4, 5, 6, 7, 9]
