@@ -65,10 +65,10 @@ def _from_text(spark: SparkSession, args, params: dict):
         itemsets = readers.parse_itemset_lines(lines(args.itemsets_text))
         return rule_ops.association_rules(itemsets, **params)
     if args.job in ("genre_average_rating", "genre_top_movies"):
-        catalog = readers.parse_movie_lines(lines(args.movies_text))
+        header = params.pop("header", False)
+        catalog = readers.parse_movie_lines(lines(args.movies_text), header=header)
         ratings = readers.parse_rating_lines(lines(args.ratings_text),
-                                             movie_field=params.pop("movie_field", 1),
-                                             header=params.pop("header", False))
+                                             movie_field=params.pop("movie_field", 1), header=header)
         if args.job == "genre_average_rating":
             return movies.genre_averages(catalog, ratings)
         return movies.top_lists(catalog, ratings, **params)
