@@ -95,3 +95,13 @@ def test_pairwise_union_only(spark):
 def test_contains_all(spark):
     df = spark.createDataFrame([([1, 2, 3], [1, 3]), ([1, 2], [3]), ([1], [])], "a array<int>, b array<int>")
     assert [r.c for r in df.select(contains_all("a", "b").alias("c")).collect()] == [True, False, True]
+
+
+def test_subset_bounds_are_checked(spark):
+    import pytest
+
+    df = spark.createDataFrame([("a", [1, 2, 3])], "patient_id string, items array<int>")
+    with pytest.raises(ValueError):
+        gen.explode_subsets(df, 3, 2)
+    with pytest.raises(ValueError):
+        gen.explode_subsets(df, 1, None)
