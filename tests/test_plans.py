@@ -58,3 +58,10 @@ def test_no_job_runs_python_on_executors(spark, data_dir):
             plan = _plan(job(spark, folder))
             for node in PYTHON_NODES:
                 assert node not in plan, (name, node)
+
+
+def test_genre_average_reads_only_needed_rating_columns(spark, data_dir):
+    plan = _plan(movies.genre_average_rating(spark, os.path.join(data_dir, "sf0.001")))
+    assert "ReadSchema: struct<movie_id:bigint,rating:double>" in plan
+    assert "ReadSchema: struct<movie_id:bigint,genres:string>" in plan
+    assert "partial_sum" in plan  # per-movie sums are combined before the shuffle
