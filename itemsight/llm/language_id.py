@@ -172,7 +172,7 @@ def language_of(text: Column, samples: dict[str, str]) -> Column:
                 {"lang_pred": [x for part in parts for x in part[0]], "score": [x for part in parts for x in part[1]]}
             )
 
-    return predict(text)
+    return predict.asNondeterministic()(text)  # so that a filter on the result does not parse again
 
 
 def held_out(key: Column) -> Column:
