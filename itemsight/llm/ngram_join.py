@@ -138,7 +138,7 @@ def similar_documents(
             yield pa.RecordBatch.from_arrays([pa.array([node for node, _ in pairs], pa.int64()), _lists([s for _, s in pairs])], ["node", "shingles"])
 
     full = docs.join(keys, "doc_id").select("node", "text").mapInArrow(shingle, "node long, shingles array<long>")
-    full = store(full.dropDuplicates(["node"]), "shingles")
+    full = store(full, "shingles")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs ``u, v`` whose full overlap reaches the threshold."""
