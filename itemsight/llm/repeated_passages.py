@@ -90,8 +90,9 @@ def _covered(size: int, stretches: list[dict]) -> np.ndarray:
 
 
 def _again(strings: DataFrame) -> DataFrame:
-    """The keys that stand at more than one place."""
-    return strings.groupBy("key").count().where("count > 1").select("key")
+    """The keys that stand at more than one place, with the first of these."""
+    first = F.min(F.struct("row", "anchor")).alias("first")
+    return strings.groupBy("key").agg(F.count("*").alias("places"), first).where("places > 1").drop("places")
 
 
 def _items(strings: DataFrame) -> DataFrame:
@@ -170,20 +171,22 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text_col: str = "text"
 
     def common(strings: DataFrame) -> DataFrame:
         """Those that stand at more than one place; each key is a bucket."""
-        return strings.join(_again(strings), "key").withColumn("bucket", F.xxhash64("key"))
+        return strings.join(_again(strings).select("key"), "key").withColumn("bucket", F.xxhash64("key"))
 
     grams = store(texts.select("row", "data").mapInArrow(first_keys, KEYS), "strings")
     texts = _bucketed(texts.join(_items(common(grams)), "row", "left"))
     items, settled = texts.where("items is not null").select("row", "items").distinct(), []
     for width in (split**3, split**2):
         strings = asked(items, stretches(width))
-        strings = store(strings.join(_again(strings).withColumn("again", F.lit(True)), "key", "left"), "settled")
-        settled.append(strings.where("again"))
-        open_buckets = strings.where("again is null").select("bucket").distinct()
-        strings = asked(_items(strings.join(open_buckets, "bucket")), parts(width // split))
+        strings = store(strings.join(_again(strings), "key", "left"), "settled")
+        settled.append(strings.where("first is not null"))
+        # stretches with one key are equal, so one of them can stand for all against the others of its bucket
+        still_open = strings.where("first is null").select("bucket").distinct()
+        compared = strings.where("first is null or (row = first.row and anchor = first.anchor)").join(still_open, "bucket")
+        strings = asked(_items(compared), parts(width // split))
         items = _items(common(strings))
     strings = asked(items, parts(1))
-    settled.append(strings.join(_again(strings), "key"))
+    settled.append(common(strings))
     places = [found.select("row", F.struct("begin", "end").alias("place")) for found in settled]
     known = reduce(DataFrame.union, places).groupBy("row").agg(F.collect_set("place").alias("known"))
 
