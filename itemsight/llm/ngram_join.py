@@ -7,10 +7,10 @@ few only: two documents above the threshold have one of those in common.
 Pairs whose sizes, or whose n-grams left after the common one, cannot reach
 the threshold are dropped, and the full overlap is counted for the others.
 
-An n-gram's column is worked off in two steps, so that a column with very many
-documents does not yield all their pairs: first every document is compared
-with the column's leader, then only documents are paired that no chain of
-links connects yet.
+A column with very many documents must not yield all their pairs.  Every
+document is compared with one leader of its columns first, then with those
+other leaders, and at last with those other documents of its columns, that no
+chain of links connects it with yet.
 """
 
 from __future__ import annotations
@@ -146,9 +146,17 @@ def similar_documents(
         both = both.select("u", "v", (F.size("a") + F.size("b")).alias("total"), F.size(F.array_intersect("a", "b")).alias("overlap"))
         return both.where((100 + percent) * F.col("overlap") >= percent * F.col("total")).select("u", "v")
 
-    with_leader = shared.withColumns({"other_n": F.col("leader.n"), "other_place": F.col("leader.place")})
-    with_leader = with_leader.where((F.col("node") != F.col("leader.node")) & _may_link(percent))
-    links = store(linked(with_leader.select(F.col("node").alias("u"), F.col("leader.node").alias("v")).distinct()), "links")
+    with_leader = shared.withColumns({"other_n": F.col("leader.n"), "other_place": F.col("leader.place"), "other": F.col("leader.node")})
+    with_leader = with_leader.where((F.col("node") != F.col("other")) & _may_link(percent)).select("node", "other").distinct()
+    nearest = with_leader.groupBy("node").agg(F.min("other").alias("other"))
+    links = store(linked(nearest.toDF("u", "v")), "links")
+
+    # the other leaders, where no chain of links has led to them yet
+    groups = connected_components(links)
+    other_groups = groups.toDF("other", "other_group")
+    open_pairs = with_leader.join(groups, "node", "left").join(other_groups, "other", "left")
+    open_pairs = open_pairs.where(F.coalesce("component", "node") != F.coalesce("other_group", "other")).select("node", "other")
+    links = store(links.union(linked(open_pairs.toDF("u", "v"))), "links")
 
     # what the leaders have not connected
     groups = connected_components(links)

@@ -19,6 +19,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,8 @@ from itemsight.session import scratch_path
 LENGTH = 400
 #: Bytes that a gram has at least.
 SHORTEST_GRAM = 40
-ROWS = 200
+#: Texts, and keys made from them, that a task holds at a time.
+ROWS, HELD_KEYS = 50, 50_000
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 #: A string's key, its text, the anchor with the distances it stands for, the
@@ -128,13 +130,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text_col: str = "text"
 
     def first_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = Anchors(length)
-        for batch in batches:
-            for rows in (batch.slice(i, ROWS) for i in range(0, batch.num_rows, ROWS)):
-                out = []
-                for row, data in zip(rows[0].to_pylist(), rows[1].to_pylist()):
-                    for anchor, low, high in zip(*(x.tolist() for x in find(np.frombuffer(data, np.uint8)))):
-                        out.append((xxh3_128_digest(data[anchor : anchor + find.gram]), row, anchor, low, high, None, None, None))
-                yield _table(out)
+        yield from _tables(
+            (xxh3_128_digest(data[anchor : anchor + find.gram]), row, anchor, low, high, None, None, None)
+            for row, data in _texts(batches)
+            for anchor, low, high in zip(*(x.tolist() for x in find(np.frombuffer(data, np.uint8))))
+        )
 
     def stretches(width: int):
         """Keys of what the strings around each anchor cover, for distances in steps of ``width``."""
@@ -162,10 +162,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text_col: str = "text"
         """The keys that a question yields for the open items."""
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for rows in (batch.slice(i, ROWS) for i in range(0, batch.num_rows, ROWS)):
-                    texts = zip(*(column.to_pylist() for column in rows.columns))
-                    yield _table([key for row, data, own in texts for item in own for key in keys(row, data, *item.values())])
+            yield from _tables(key for row, data, own in _texts(batches) for item in own for key in keys(row, data, *item.values()))
 
         return store(texts.select("row", "data").join(items, "row").mapInArrow(ask, KEYS), "strings")
 
@@ -210,10 +207,19 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text_col: str = "text"
     return final.mapInArrow(cut, final.withColumnRenamed("known", "removed").schema)
 
 
-def _table(rows: list[tuple]) -> pa.RecordBatch:
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of the batches, a few at a time."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, ROWS):
+            yield from zip(*(column.to_pylist() for column in batch.slice(i, ROWS).columns))
+
+
+def _tables(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of bounded size."""
     types = [pa.binary(), pa.int64(), *[pa.int32()] * 3, pa.int64(), pa.int32(), pa.int32()]
-    columns = zip(*rows) if rows else [()] * len(types)
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [f.split()[0] for f in KEYS.split(", ")])
+    names = [field.split()[0] for field in KEYS.split(", ")]
+    while held := list(islice(rows, HELD_KEYS)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)], names)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
