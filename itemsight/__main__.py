@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import argparse
 import ast
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -83,7 +84,7 @@ def main(argv=None) -> None:
     parser.add_argument("--tables", help="folder with <table>.parquet inputs")
     for name in ("expression", "patients", "movies", "ratings", "itemsets"):
         parser.add_argument(f"--{name}-text", help=f"delimited text input for {name}")
-    parser.add_argument("--output", help="folder for text output (created; must not exist)")
+    parser.add_argument("--output", help="folder for the result (created; must not exist): text for the main analyses, else Parquet")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="job parameter")
     args = parser.parse_args(argv)
     params = {}
@@ -109,7 +110,13 @@ def main(argv=None) -> None:
             sink.write_lines(lines(result), args.output)
             return
     else:
-        result = _all_jobs()[args.job](spark, args.tables, **params)
+        job = _all_jobs()[args.job]
+        if args.output and "output" in inspect.signature(job).parameters:
+            params["output"] = args.output
+        result = job(spark, args.tables, **params)
+        if args.output and "output" not in params:
+            result.write.parquet(args.output)
+            return
     result.show(100, truncate=False)
 
 

@@ -30,5 +30,10 @@ def shortest_decimal(c: Column | str, float32: bool = False, max_places: int = 2
         text = F.format_string(f"%.{places}f", exact)
         hit = text.cast(kind) == value
         branches = F.when(hit, text) if branches is None else branches.when(hit, text)
+    # smaller values: the digits of the scientific form behind as many zeros as its exponent says
+    pattern = r"^(-?)(\d)\.(\d+)E-(\d+)$"
+    sign, first, rest, exponent = (F.regexp_extract(value.cast("string"), pattern, i) for i in range(1, 5))
+    digits = F.concat(first, F.regexp_replace(rest, "^0$", ""))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), exponent.cast("int") - 1), digits)
     finite = value.isNotNull() & ~F.isnan(value) & (F.abs(exact) < F.lit(float("inf")))
-    return F.when(finite, branches.otherwise(value.cast("string"))).otherwise(value.cast("string"))
+    return F.when(finite, branches.otherwise(small)).otherwise(value.cast("string"))

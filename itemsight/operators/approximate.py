@@ -41,10 +41,12 @@ def sample_rate_for_itemsets(n: float, max_weight: float, n_items: int, max_size
     return min(1.0, q)
 
 
+#: Counters that a frequent-items sketch can have: the largest power of two below a million.
+LARGEST_SKETCH = 1 << 19
+
+
 def hash_sample(df: DataFrame, key: str, rate: float, seed: int = 17) -> DataFrame:
     """Rows whose ``key`` hashes below ``rate`` (all rows of a key together)."""
-    if rate >= 1.0:
-        return df
     unit = (F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 62)).cast("double") / F.lit(float(1 << 62)))
     return df.filter(unit < F.lit(float(rate)))
 
@@ -57,4 +59,6 @@ def sketch_size(eps: float) -> int:
     size = 1
     while size < need:
         size *= 2
-    return min(size, 1_000_000)
+    if size > LARGEST_SKETCH:
+        raise ValueError(f"eps must be at least {3.5 / LARGEST_SKETCH:.1e}: a sketch has at most {LARGEST_SKETCH} counters")
+    return size

@@ -23,10 +23,6 @@ The job follows the Apriori principle but is written for Spark's shuffle:
    aggregate, so hot sets cost nothing extra) and keeps the frequent ones.
    Only extensions of frequent sets are ever counted.
 
-When all subsets of all patterns up to the cap are few (counted exactly from
-the pattern sizes, at most ``ONE_PASS_ROWS``), every level is counted in one
-job; otherwise the level-wise loop below runs.
-
 The weighted patterns and every level's frequent sets are written to the
 checkpoint folder, so the loop's lineage stays short: a lost executor
 re-reads them instead of replaying earlier levels.  Extensions of a level are
@@ -38,8 +34,6 @@ frequent set.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,10 +48,6 @@ BROADCAST_SET_ROWS = 200_000
 # Item lists broadcast into a literal must be counted at or below this size.
 BROADCAST_ITEMS = 100_000
 
-# When all subsets of all patterns up to the size cap number at most this many
-# rows, every level is counted in one job instead of one job per level.
-ONE_PASS_ROWS = 2_000_000
-
 
 def _check_support(min_support: float) -> None:
     if not (0.0 < float(min_support) <= 1.0):
@@ -173,12 +163,6 @@ def frequent_itemsets(pairs: DataFrame, *, tid: str, item: str, min_support: flo
     level = singles.groupBy(*groups, "_i0").agg(F.sum("w").alias("support"))
     results = [level.select(*groups, F.array("_i0").alias("items"), "support")]
 
-    # How many subsets of 2..cap items the patterns hold in all: if few,
-    # count every level in one pass; Apriori's pruning would save little.
-    longest, subsets = _subset_volume(patterns, max_size)
-    cap = longest if max_size is None else min(max_size, longest)
-    one_pass = subsets <= ONE_PASS_ROWS
-
     # state: one frequent set found in a pattern (columns _i0.._i{k-1}), the
     # pattern's weight, and the pattern's items above the set's largest item
     state = patterns.select(*groups, "w", F.posexplode("items").alias("_p", "_i0"), "items").select(
@@ -189,8 +173,6 @@ def frequent_itemsets(pairs: DataFrame, *, tid: str, item: str, min_support: flo
     partitions = int(patterns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     state = state.filter(F.size("tail") > 0).repartition(partitions)
     size = 1
-    if one_pass:
-        return _count_all_levels(state, groups, cap, keep_frequent, results)
     while max_size is None or size < max_size:
         members = [f"_i{j}" for j in range(size)]
         new = f"_i{size}"
@@ -223,51 +205,6 @@ def frequent_itemsets(pairs: DataFrame, *, tid: str, item: str, min_support: flo
     return out.select(*groups, "items", "support")
 
 
-def _subset_volume(patterns: DataFrame, max_size: int | None) -> tuple[int, float]:
-    """``(longest pattern, number of subsets of 2..max_size items over all
-    patterns)``; without a cap every subset of two or more items counts."""
-    m = F.size("items").cast("double")
-    if max_size is None:
-        per = F.pow(F.lit(2.0), m) - m - F.lit(1.0)
-    else:
-        per = F.lit(0.0)
-        for j in range(2, max_size + 1):
-            term = F.lit(1.0)
-            for i in range(j):
-                term = term * (m - F.lit(float(i)))
-            per = per + F.greatest(term, F.lit(0.0)) / F.lit(float(math.factorial(j)))
-    row = patterns.agg(F.max(F.size("items")).alias("longest"), F.sum(per).alias("subsets")).first()
-    return int(row["longest"] or 0), float(row["subsets"] or 0.0)
-
-
-def _count_all_levels(state: DataFrame, groups: list[str], cap: int, keep_frequent, results: list) -> DataFrame:
-    """Count the sets of 2..cap items of every pattern in one job: each level
-    extends the previous one without pruning, all levels are aggregated
-    (partially, before their shuffles) and written together once."""
-    size = 1
-    levels = []
-    while size < cap:
-        members = [f"_i{j}" for j in range(size)]
-        new = f"_i{size}"
-        if size + 1 >= cap:
-            cand = state.select(*groups, "w", *members, F.explode("tail").alias(new))
-        else:
-            cand = state.select(*groups, "w", *members, F.posexplode("tail").alias("_p", new), "tail").select(
-                *groups, "w", *members, new,
-                F.slice("tail", F.col("_p") + 2, F.size("tail") - F.col("_p") - 1).alias("tail"))
-        counted = cand.groupBy(*groups, *members, new).agg(F.sum("w").alias("support"))
-        levels.append(keep_frequent(counted).select(*groups, F.array(*members, new).alias("items"), "support"))
-        state = cand.filter(F.size("tail") > 0) if size + 1 < cap else None
-        size += 1
-    out = results[0]
-    if levels:
-        larger = levels[0]
-        for level in levels[1:]:
-            larger = larger.unionByName(level)
-        out = out.unionByName(materialize(larger, "levels"))
-    return out.select(*groups, "items", "support")
-
-
 def extend_itemsets(sets: DataFrame, singles: DataFrame, buckets: int | None = None) -> DataFrame:
     """Distinct unions ``S | {g}`` of every set ``S`` of ``sets`` with every
     item ``g`` of ``singles`` (column ``item``); a union with a member of S is

@@ -246,8 +246,6 @@ def approx_frequent_gene_sets(spark: SparkSession, folder: str, min_support: flo
     n_items = over_rows.select("gene_id").distinct().count()
     rate = sample_rate if sample_rate is not None else approximate.sample_rate_for_itemsets(
         n, w, n_items, max_size, eps, delta)
-    if rate >= 1.0:
-        return frequent_gene_sets(spark, folder, min_support, max_size)
     pairs = approximate.hash_sample(over_rows.select("patient_id", "gene_id"), "patient_id", rate, seed)
     sampled_weights = approximate.hash_sample(weights, "patient_id", rate, seed)
     sets = mining.frequent_itemsets(pairs, tid="patient_id", item="gene_id", min_support=min_support,

@@ -213,6 +213,18 @@ def genre_top_movies(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     return top_lists(*_tables(spark, folder), k)
 
 
+def genre_top_movies_by_mean(spark: SparkSession, folder: str, k: int = 5, min_ratings: int = 20) -> DataFrame:
+    """Per genre, the k entries of highest mean rating among movies with at
+    least ``min_ratings`` ratings, one row per entry with its rank (mean
+    descending, then title, then movie id).  Null and NaN ratings don't count."""
+    movie_rows, ratings = _tables(spark, folder)
+    sums = rating_sums(ratings.filter(~F.isnan("rating"))).filter(F.col("_n") >= min_ratings)
+    means = sums.select("movie_id", (F.col("_sum") / F.col("_n")).alias("avg_rating"), F.col("_n").alias("rating_count"))
+    order = [F.col("avg_rating").desc(), F.col("title").asc(), F.col("movie_id").asc()]
+    ranked = top_k_op(genre_entries(movie_rows).join(means, "movie_id"), "genre", order, k)
+    return ranked.select("genre", F.col("rank").cast("int").alias("rank"), "movie_id", "title", "avg_rating", "rating_count")
+
+
 def write_top_lists(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write ``genre,[title:count, ...]`` lines and return them as written."""
     path = output or scratch_path(spark, "top-lists")
@@ -331,6 +343,13 @@ TOP_K_PER_GROUP_SQL = (
     "WITH " + ", ".join([_ENTRIES, _COUNTS, _COUNTED, _RANKED])
     + " SELECT genre, CAST(rank AS INTEGER) AS rank, movie_id, title, rating_count FROM ranked WHERE rank <= 5"
 )
+GENRE_TOP_MOVIES_BY_MEAN_SQL = (
+    "WITH " + _ENTRIES + ", means AS (SELECT movie_id, AVG(rating) AS avg_rating, COUNT(*) AS rating_count FROM ratings "
+    "WHERE rating IS NOT NULL AND NOT isnan(rating) GROUP BY movie_id HAVING COUNT(*) >= 20), "
+    "ranked AS (SELECT e.genre, e.movie_id, e.title, avg_rating, rating_count, row_number() OVER "
+    "(PARTITION BY e.genre ORDER BY avg_rating DESC, e.title, e.movie_id) AS rank FROM entries e JOIN means USING (movie_id)) "
+    "SELECT genre, CAST(rank AS INTEGER) AS rank, movie_id, title, avg_rating, rating_count FROM ranked WHERE rank <= 5"
+)
 GENRE_TOP_MOVIES_SQL = (
     "WITH " + ", ".join([_ENTRIES, _COUNTS, _COUNTED, _RANKED])
     + " SELECT genre, list({'title': title, 'rating_count': rating_count} ORDER BY rank) AS top_movies "

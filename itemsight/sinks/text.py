@@ -61,5 +61,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a written folder, as column ``line``."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """The lines of a written folder, as column ``line``, in the order written:
+    by part file, block and place in it."""
+    place = ["_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()]
+    return spark.read.text(path).orderBy(*place).select(F.col("value").alias("line"))

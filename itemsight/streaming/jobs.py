@@ -20,10 +20,7 @@ from itemsight.operators.ranking import top_k_per_group
 from itemsight.session import materialize, scratch_path
 from itemsight.sources import readers
 from itemsight.sources.tables import SCHEMAS, table_path
-from itemsight.streaming.results import changelog_writer, latest_per_key, latest_snapshot, snapshot_writer
-
-# Lateness a day's totals wait for before the day is closed.
-DAILY_LATENESS = "31 days"
+from itemsight.streaming.results import all_batches, latest_snapshot, snapshot_writer
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
@@ -150,32 +147,30 @@ def genre_top_movies_stream(spark: SparkSession, folder: str, k: int = 5, checkp
 
 def genre_daily_ratings_stream(spark: SparkSession, folder: str, checkpoint: str | None = None,
                                output: str | None = None, max_files_per_trigger: int | None = None,
-                               source: str | None = None, lateness: str = DAILY_LATENESS) -> DataFrame:
+                               source: str | None = None) -> DataFrame:
     """Per genre and UTC day, the number and mean of ratings, maintained
     while ratings stream in.
 
-    Days are event-time windows with a watermark of ``lateness``: a row up
-    to that late still updates its day, and a day's state is dropped only
-    once the watermark has passed it.  Each batch appends the groups it
-    changed; the result is the newest row per (genre, day).
+    Every batch sums its ratings per movie and day, joins the sums to the
+    catalog and writes the totals per genre and day to a folder of its own;
+    the result adds up all folders.  No state waits for late rows, so a row
+    counts however late it comes, and a replayed batch replaces its folder.
     """
     checkpoint, output = _locations(spark, "genre-daily", checkpoint, output)
-    rows = stream_table(spark, folder, "ratings", max_files_per_trigger, source)
-    rated = rows.filter(F.col("rating").isNotNull()).select(
-        "movie_id", "rating", F.timestamp_seconds("ts").alias("event_time"))
+    rows = stream_table(spark, folder, "ratings", max_files_per_trigger, source).select("movie_id", "rating", "ts")
     entries = _movie_entries(spark, folder).select("movie_id", "genre")
-    paired = rated.withWatermark("event_time", lateness).join(entries, "movie_id")
-    daily = paired.groupBy("genre", F.window("event_time", "1 day").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("_sum"))
 
     def shape(batch: DataFrame) -> DataFrame:
-        day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / F.lit(86400)).cast("int"))
-        return batch.select("genre", day.alias("day"), F.col("n_ratings").cast("bigint").alias("n_ratings"),
-                            (F.col("_sum") / F.col("n_ratings")).alias("avg_rating"))
-
-    _run(daily, "update", changelog_writer(output, shape), checkpoint)
-    return latest_per_key(spark, output, "genre STRING, day DATE, n_ratings BIGINT, avg_rating DOUBLE",
-                          ["genre", "day"])
+        day = F.date_from_unix_date(F.floor(F.col("ts") / F.lit(86400)).cast("int")).alias("day")
+        sums = batch.filter(F.col("rating").isNotNull()).groupBy("movie_id", day).agg(
+            F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_sum"))
+        return sums.join(entries, "movie_id").groupBy("genre", "day").agg(
+            F.sum("_n").alias("n_ratings"), F.sum("_sum").alias("total"))
+
+    _run(rows, "append", snapshot_writer(output, shape), checkpoint)
+    totals = all_batches(spark, output, "genre STRING, day DATE, n_ratings BIGINT, total DOUBLE")
+    return totals.groupBy("genre", "day").agg(
+        F.sum("n_ratings").alias("n_ratings"), (F.sum("total") / F.sum("n_ratings")).alias("avg_rating"))
 
 
 # The same result as one batch statement over the whole table (DuckDB).

@@ -2,8 +2,8 @@
 
 *Snapshots*: every batch writes the whole current result to
 ``<output>/batch_id=<n>``; the newest complete snapshot is the result.
-*Changelogs*: every batch writes only the groups it changed; the result is
-the newest row per key.  In both, a replayed batch overwrites exactly the
+*Totals*: every batch writes what it adds; the result is the sum over all
+batches (``all_batches``).  In both, a replayed batch overwrites exactly the
 folder it wrote before, so the sink is idempotent.
 """
 
@@ -22,12 +22,8 @@ def snapshot_writer(output: str, shape: Callable[[DataFrame], DataFrame]) -> Cal
     return write
 
 
-def changelog_writer(output: str, shape: Callable[[DataFrame], DataFrame] = lambda df: df) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function appending batch ``n``'s changed groups."""
-    return snapshot_writer(output, shape)
-
-
-def _batches(spark: SparkSession, output: str, schema: str) -> DataFrame:
+def all_batches(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    """What all batches have written, with their ``batch_id``."""
     try:
         return spark.read.parquet(output)
     except Exception as err:  # no batch has produced output yet
@@ -38,16 +34,8 @@ def _batches(spark: SparkSession, output: str, schema: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, output: str, schema: str) -> DataFrame:
     """The newest snapshot under ``output`` (empty before the first batch)."""
-    batches = _batches(spark, output, schema)
+    batches = all_batches(spark, output, schema)
     last = batches.agg(F.max("batch_id")).first()[0]
     if last is None:
         return batches.drop("batch_id")
     return batches.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
-
-
-def latest_per_key(spark: SparkSession, output: str, schema: str, keys: list[str]) -> DataFrame:
-    """For a changelog, the newest row of every key."""
-    batches = _batches(spark, output, schema)
-    values = [c for c in batches.columns if c not in keys and c != "batch_id"]
-    newest = batches.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])

@@ -46,17 +46,9 @@ def _brute(rows, min_support, max_size, weighted=True, group=None):
     return out
 
 
-@pytest.fixture(params=["one_pass", "level_wise"])
-def miner_path(request, monkeypatch):
-    """Run the miner through both of its counting paths."""
-    if request.param == "level_wise":
-        monkeypatch.setattr(mining, "ONE_PASS_ROWS", -1)
-    return request.param
-
-
 @pytest.mark.parametrize("seed", [1, 2, 3])
 @pytest.mark.parametrize("max_size", [2, 4, None])
-def test_miner_equals_brute_force(spark, seed, max_size, miner_path):
+def test_miner_equals_brute_force(spark, seed, max_size):
     rows = _baskets(seed)
     pairs = spark.createDataFrame([(t, i) for t, items, _, _ in rows for i in items], "tid string, item int")
     weights = spark.createDataFrame([(t, w) for t, _, w, _ in rows], "tid string, weight int")
@@ -67,7 +59,7 @@ def test_miner_equals_brute_force(spark, seed, max_size, miner_path):
     assert {(None, tuple(r["items"])): r.support for r in got.collect()} == _brute(rows, 0.2, max_size, weighted=False)
 
 
-def test_grouped_miner_equals_brute_force(spark, miner_path):
+def test_grouped_miner_equals_brute_force(spark):
     rows = _baskets(5, n=80)
     pairs = spark.createDataFrame([(t, i) for t, items, _, _ in rows for i in items], "tid string, item int")
     weights = spark.createDataFrame([(g, t, w) for t, _, w, g in rows], "grp string, tid string, weight int")
@@ -141,6 +133,8 @@ def test_sketch_size_covers_eps():
     for eps in (0.2, 0.05, 0.001):
         size = sketch_size(eps)
         assert 3.5 / size <= eps and size & (size - 1) == 0
+    with pytest.raises(ValueError):
+        sketch_size(1e-6)
 
 
 def test_sample_rate_is_one_when_population_small():

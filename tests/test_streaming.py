@@ -48,11 +48,14 @@ def test_daily_stream_keeps_late_rows(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "odd")
     src = os.path.join(scratch, "ratings")
     ratings = read_table(spark, folder, "ratings")
-    # the newest rows first, then older ones: every later batch is late
-    ordered = ratings.withColumn("_b", F.when(F.col("ts") % 4 == 0, 0).otherwise(1))
-    ordered.filter("_b = 0").drop("_b").write.parquet(os.path.join(src, "a"))
-    ordered.filter("_b = 1").drop("_b").write.parquet(os.path.join(src, "b"))
-    got = streaming.genre_daily_ratings_stream(spark, folder, max_files_per_trigger=1, source=src + "/*")
+    # six files in row order, one per batch, with a stop after the third: re-delivered rows are years late
+    ordered = ratings.coalesce(1).withColumn("_b", F.floor(F.monotonically_increasing_id() * 6 / ratings.count()))
+    ordered.write.partitionBy("_b").parquet(os.path.join(scratch, "parts"))
+    run = {"checkpoint": os.path.join(scratch, "ck"), "output": os.path.join(scratch, "out"), "max_files_per_trigger": 1}
+    for part in range(6):
+        spark.read.parquet(os.path.join(scratch, "parts", f"_b={part}")).coalesce(1).write.parquet(os.path.join(src, str(part)))
+        if part in (2, 5):
+            got = streaming.genre_daily_ratings_stream(spark, folder, source=src + "/*", **run)
     entries = movies.genre_entries(read_table(spark, folder, "movies")).select("movie_id", "genre")
     rated = ratings.filter(F.col("rating").isNotNull())
     day = F.date_from_unix_date(F.floor(F.col("ts") / 86400).cast("int"))

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from itemsight.functions.numbers import shortest_decimal
 from itemsight.plans import cohort, genesets, movies, rules
 from itemsight.sinks import text as sink
 from itemsight.sources import readers
@@ -58,3 +59,20 @@ def test_quarantine_keeps_invalid_lines(spark, data_dir, scratch):
     n_bad = sink.read_lines(spark, q).count()
     counts = rules.itemset_size_counts(spark, folder).first()
     assert n_bad == counts.n_invalid and valid.count() == counts.n_itemsets
+
+
+def test_lines_come_back_in_order_from_many_files(spark, scratch):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbers = spark.range(5000).repartition(7).orderBy("id")
+        sink.write_lines(numbers.selectExpr("cast(id as string) as line"), os.path.join(scratch, "lines"))
+        lines = sink.read_lines(spark, os.path.join(scratch, "lines")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [r.line for r in lines] == [str(i) for i in range(5000)]
+
+
+def test_tiny_numbers_are_plain_decimals(spark):
+    values = [1.5e-25, -2e-30, 3.25e-7, 5e-324]
+    for row in spark.createDataFrame([(v,) for v in values], "v double").select("v", shortest_decimal("v").alias("t")).collect():
+        assert "E" not in row.t and float(row.t) == row.v
