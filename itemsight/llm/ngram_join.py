@@ -4,8 +4,9 @@ The overlaps of all documents are the product of the sparse document by n-gram
 matrix with its own transpose.  Most of it never has to be formed.  N-grams
 are ordered, rare ones first, and a document enters the product with its first
 few only: two documents above the threshold have one of those in common.
-Pairs whose sizes, or whose n-grams left after the common one, cannot reach
-the threshold are dropped, and the full overlap is counted for the others.
+Pairs whose sizes, whose n-grams left after the common one, or whose sketches
+show that they cannot reach the threshold are dropped, and the full overlap is
+counted for the others.
 
 A column with very many documents must not yield all their pairs.  Every
 document is compared with one leader of its columns first, then with those
@@ -36,6 +37,8 @@ FREQUENT, FREQUENT_DOCS = 200_000, 10
 TEXTS = 500
 #: A pair above the threshold is missed with a probability of exp(-45) at most, like a clash of 64-bit hashes.
 CERTAINTY = 45
+#: Bits of a set's sketch, in words of 64.
+SKETCH_BITS = 256
 
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,6 +89,34 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles ^ np.uint64(0x5BF03635)).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(shingles))).view("i8")[0])
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each of ``SKETCH_BITS`` equal ranges of hashes: the lowest
+    bit of the smallest n-gram there, 0 if there is none."""
+    borders = np.arange(SKETCH_BITS, dtype=np.uint64) << np.uint64(64 - SKETCH_BITS.bit_length() + 1)
+    at = np.searchsorted(shingles, borders)
+    filled = np.diff(at, append=len(shingles)) > 0
+    bits = np.zeros(SKETCH_BITS, np.uint8)
+    bits[filled] = shingles[at[filled]] & np.uint64(1)
+    return np.packbits(bits).view(np.uint64)
+
+
+def sketch_distance(percent: int) -> int:
+    """Differing sketch bits that two sets above the threshold may have.
+
+    A bit differs if the smallest n-gram of its range is in one set only, and
+    then in half of the cases; more bits than returned do so with a
+    probability of exp(-CERTAINTY) at most (Chernoff's bound).
+    """
+    p = (100 - percent) / 200
+    if not p:
+        return 0
+
+    def surprise(q: float) -> float:
+        return q * log(q / p) + (1 - q) * log((1 - q) / (1 - p))
+
+    return next((d for d in range(ceil(SKETCH_BITS * p) + 1, SKETCH_BITS) if SKETCH_BITS * surprise(d / SKETCH_BITS) >= CERTAINTY), SKETCH_BITS)
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     offsets = np.concatenate([[0], np.cumsum([len(x) for x in arrays])])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([*arrays, np.zeros(0, np.uint64)]).view("i8")))
@@ -99,6 +130,17 @@ def _may_link(percent: int) -> Column:
     return (100 + percent) * most >= percent * (F.col("n") + F.col("other_n"))
 
 
+def _sketches_agree(percent: int) -> Column:
+    """Whether ``sketch, other_sketch`` differ in no more bits than those of
+    linked sets of ``n`` and ``other_n`` n-grams may.  Each n-gram that only
+    one of the sets has changes one bit at most."""
+    bits = sum(
+        (F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0)
+    )
+    unlike = (100 + percent) * bits <= (100 - percent) * (F.col("n") + F.col("other_n"))
+    return unlike & (bits <= sketch_distance(percent))
+
+
 def similar_documents(
     docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -118,18 +160,28 @@ def similar_documents(
         shingler = Shingler(words)
         for rows in _batches(batches):
             sets = shingler(rows[1].to_pylist())
-            columns = [rows[0], pa.array([set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64())]
-            yield pa.RecordBatch.from_arrays([*columns, _lists([prefix(s, frequent.value, percent) for s in sets])], ["doc_id", "node", "n", "first"])
-
-    sets = store(docs.mapInArrow(describe, "doc_id long, node long, n long, first array<long>"), "sets")
+            columns = [
+                rows[0],
+                pa.array([set_id(s) for s in sets], pa.int64()),
+                pa.array([len(s) for s in sets], pa.int64()),
+                _lists([sketch(s) for s in sets]),
+                _lists([prefix(s, frequent.value, percent) for s in sets]),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "n", "sketch", "first"])
+
+    schema = "doc_id long, node long, n long, sketch array<long>, first array<long>"
+    sets = store(docs.mapInArrow(describe, schema), "sets")
 
     # the columns of the product that hold more than one distinct set
     nodes = sets.where("n > 0").dropDuplicates(["node"]).select("node", "n", F.posexplode("first").alias("place", "shingle"))
     leader = nodes.groupBy("shingle").agg(F.count("*").alias("size"), F.min(F.struct("node", "n", "place")).alias("leader")).where("size > 1")
     shared = store(nodes.join(leader, "shingle"), "columns")
 
-    # the n-grams of their documents, one document per set
-    keys = sets.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    # one document per set
+    keys = sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+    keys = store(keys, "keys")
+    sketches = keys.select("node", "n", "sketch")
+    other_sketches = sketches.toDF("other", "other_n", "other_sketch")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
@@ -137,17 +189,20 @@ def similar_documents(
             pairs = [(node, s) for node, s in zip(rows[0].to_pylist(), shingler(rows[1].to_pylist())) if set_id(s) == node]
             yield pa.RecordBatch.from_arrays([pa.array([node for node, _ in pairs], pa.int64()), _lists([s for _, s in pairs])], ["node", "shingles"])
 
-    full = docs.join(keys, "doc_id").select("node", "text").mapInArrow(shingle, "node long, shingles array<long>")
-    full = store(full, "shingles")
-
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs ``u, v`` whose full overlap reaches the threshold."""
+        pairs = store(pairs, "pairs")
+        ends = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+        texts = docs.join(keys.join(ends, "node", "left_semi").select("node", "doc_id"), "doc_id").select("node", "text")
+        full = store(texts.mapInArrow(shingle, "node long, shingles array<long>"), "shingles")
         both = pairs.join(full.toDF("u", "a"), "u").join(full.toDF("v", "b"), "v")
         both = both.select("u", "v", (F.size("a") + F.size("b")).alias("total"), F.size(F.array_intersect("a", "b")).alias("overlap"))
         return both.where((100 + percent) * F.col("overlap") >= percent * F.col("total")).select("u", "v")
 
     with_leader = shared.withColumns({"other_n": F.col("leader.n"), "other_place": F.col("leader.place"), "other": F.col("leader.node")})
     with_leader = with_leader.where((F.col("node") != F.col("other")) & _may_link(percent)).select("node", "other").distinct()
+    with_leader = with_leader.join(sketches, "node").join(other_sketches, "other").where(_sketches_agree(percent))
+    with_leader = store(with_leader.select("node", "other"), "leaders")
     nearest = with_leader.groupBy("node").agg(F.min("other").alias("other"))
     links = store(linked(nearest.toDF("u", "v")), "links")
 
@@ -163,9 +218,11 @@ def similar_documents(
     apart = shared.where(F.col("node") != F.col("leader.node")).join(groups, "node", "left")
     apart = apart.select("shingle", "node", "n", "place", F.coalesce("component", "node").alias("group"))
     mixed = apart.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    apart = store(apart.join(mixed.select("shingle"), "shingle"), "apart")
-    other = apart.toDF("shingle", "other", "other_n", "other_place", "other_group")
-    pairs = apart.join(other, "shingle").where((F.col("node") > F.col("other")) & (F.col("group") != F.col("other_group")) & _may_link(percent))
+    apart = apart.join(mixed.select("shingle"), "shingle").join(sketches.drop("n"), "node")
+    apart = store(apart.select("shingle", "node", "n", "place", "group", "sketch"), "apart")
+    other = apart.toDF("shingle", "other", "other_n", "other_place", "other_group", "other_sketch")
+    new = (F.col("node") > F.col("other")) & (F.col("group") != F.col("other_group"))
+    pairs = apart.join(other, "shingle").where(new & _may_link(percent) & _sketches_agree(percent))
     rest = linked(pairs.select(F.col("node").alias("u"), F.col("other").alias("v")).distinct())
 
     members = connected_components(links.union(rest))

@@ -200,3 +200,15 @@ def test_no_texts_no_repeats(empty):
 
 def test_tokenizer_folder_is_an_argument():
     assert tokenizer_file("a", "/b") == os.path.join("/b", "a")
+
+
+def test_sketches_of_linked_sets_stay_close():
+    draw = np.random.default_rng(5)
+    for size in (20, 300, 5000):
+        shared = draw.integers(0, 2**64, size, np.uint64)
+        own = draw.integers(0, 2**64, (2, int(size * 0.08)), np.uint64)
+        one, two = (ngram_join.sketch(np.unique(np.concatenate([shared, x]))) for x in own)
+        far = ngram_join.sketch(np.unique(draw.integers(0, 2**64, size, np.uint64)))
+        bits = [int(np.bitwise_count(one ^ x).sum()) for x in (two, far)]
+        assert bits[0] <= min(ngram_join.sketch_distance(85), own.size)
+        assert bits[1] > bits[0]
