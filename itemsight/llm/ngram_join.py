@@ -9,9 +9,9 @@ show that they cannot reach the threshold are dropped, and the full overlap is
 counted for the others.
 
 A column with very many documents must not yield all their pairs.  Every
-document is compared with one leader of its columns first, then with those
-other leaders, and at last with those other documents of its columns, that no
-chain of links connects it with yet.
+document is compared with one leader of its columns first, then with leaders
+drawn at random for each column, and at last with all documents of its
+columns, each time only with those that no chain of links connects it with yet.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ FREQUENT, FREQUENT_DOCS = 200_000, 10
 TEXTS = 500
 #: A pair above the threshold is missed with a probability of exp(-45) at most, like a clash of 64-bit hashes.
 CERTAINTY = 45
+#: Times that leaders are drawn.  The number decides how many pairs are compared, never the result.
+DRAWS = 2
 #: Bits of a set's sketch, in words of 64.
 SKETCH_BITS = 256
 
@@ -206,24 +208,31 @@ def similar_documents(
     nearest = with_leader.groupBy("node").agg(F.min("other").alias("other"))
     links = store(linked(nearest.toDF("u", "v")), "links")
 
-    # the other leaders, where no chain of links has led to them yet
-    groups = connected_components(links)
-    other_groups = groups.toDF("other", "other_group")
-    open_pairs = with_leader.join(groups, "node", "left").join(other_groups, "other", "left")
-    open_pairs = open_pairs.where(F.coalesce("component", "node") != F.coalesce("other_group", "other")).select("node", "other")
-    links = store(links.union(linked(open_pairs.toDF("u", "v"))), "links")
-
-    # what the leaders have not connected
-    groups = connected_components(links)
-    apart = shared.where(F.col("node") != F.col("leader.node")).join(groups, "node", "left")
-    apart = apart.select("shingle", "node", "n", "place", F.coalesce("component", "node").alias("group"))
-    mixed = apart.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    apart = apart.join(mixed.select("shingle"), "shingle").join(sketches.drop("n"), "node")
-    apart = store(apart.select("shingle", "node", "n", "place", "group", "sketch"), "apart")
-    other = apart.toDF("shingle", "other", "other_n", "other_place", "other_group", "other_sketch")
-    new = (F.col("node") > F.col("other")) & (F.col("group") != F.col("other_group"))
-    pairs = apart.join(other, "shingle").where(new & _may_link(percent) & _sketches_agree(percent))
-    rest = linked(pairs.select(F.col("node").alias("u"), F.col("other").alias("v")).distinct())
+    def unconnected() -> DataFrame:
+        """The columns whose documents the links have not connected yet."""
+        groups = connected_components(links)
+        apart = shared.join(groups, "node", "left").select("shingle", "node", "n", "place", F.coalesce("component", "node").alias("group"))
+        mixed = apart.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+        apart = apart.join(mixed.select("shingle"), "shingle").join(sketches.drop("n"), "node")
+        return store(apart.select("shingle", "node", "n", "place", "group", "sketch"), "apart")
+
+    def likely(apart: DataFrame, others: DataFrame, where: str = "true") -> DataFrame:
+        """Pairs ``u, v`` of a column that may link and are not connected."""
+        other = others.toDF("shingle", "other", "other_n", "other_place", "other_group", "other_sketch")
+        new = (F.col("group") != F.col("other_group")) & _may_link(percent) & _sketches_agree(percent)
+        pairs = apart.join(other, "shingle").where(new & F.expr(where))
+        return pairs.select(F.least("node", "other").alias("u"), F.greatest("node", "other").alias("v")).distinct()
+
+    # a leader drawn anew for every column: each document meets as many others as it has columns
+    for turn in range(DRAWS):
+        apart = unconnected()
+        drawn = F.min_by(F.struct("node", "n", "place", "group", "sketch"), F.xxhash64("node", "shingle", F.lit(turn)))
+        leaders = apart.groupBy("shingle").agg(drawn.alias("drawn")).select("shingle", "drawn.*")
+        links = store(links.union(linked(likely(apart, leaders))), "links")
+
+    # every pair that is still apart
+    apart = unconnected()
+    rest = linked(likely(apart, apart, "node > other"))
 
     members = connected_components(links.union(rest))
     labelled = sets.select("doc_id", "node", "n").join(members, "node", "left").withColumn("component", F.coalesce("component", "node"))
