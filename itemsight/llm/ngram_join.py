@@ -9,9 +9,10 @@ show that they cannot reach the threshold are dropped, and the full overlap is
 counted for the others.
 
 A column with very many documents must not yield all their pairs.  Every
-document is compared with one leader of its columns first, then with those
-other leaders, and at last with those other documents of its columns, that no
-chain of links connects it with yet.
+document is compared with one leader of its columns first, then with the other
+leaders, then with the best linked documents of its largest column.  At last,
+those that no chain of links connects with the largest group of a column yet
+are compared with the other groups there.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from itemsight.llm.common import read_table, store
@@ -35,6 +36,9 @@ PERCENT = 85
 FREQUENT, FREQUENT_DOCS = 200_000, 10
 #: Texts shingled at a time.
 TEXTS = 500
+#: Rounds in which documents are compared with others of their largest column,
+#: and how many others.  They save later comparisons and never change the result.
+DRAWS, DRAWN = 2, 32
 #: A pair above the threshold is missed with a probability of exp(-45) at most, like a clash of 64-bit hashes.
 CERTAINTY = 45
 #: Bits of a set's sketch, in words of 64.
@@ -213,17 +217,38 @@ def similar_documents(
     open_pairs = open_pairs.where(F.coalesce("component", "node") != F.coalesce("other_group", "other")).select("node", "other")
     links = store(links.union(linked(open_pairs.toDF("u", "v"))), "links")
 
-    # what the leaders have not connected
-    groups = connected_components(links)
-    apart = shared.where(F.col("node") != F.col("leader.node")).join(groups, "node", "left")
-    apart = apart.select("shingle", "node", "n", "place", F.coalesce("component", "node").alias("group"))
-    mixed = apart.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    apart = apart.join(mixed.select("shingle"), "shingle").join(sketches.drop("n"), "node")
-    apart = store(apart.select("shingle", "node", "n", "place", "group", "sketch"), "apart")
-    other = apart.toDF("shingle", "other", "other_n", "other_place", "other_group", "other_sketch")
-    new = (F.col("node") > F.col("other")) & (F.col("group") != F.col("other_group"))
-    pairs = apart.join(other, "shingle").where(new & _may_link(percent) & _sketches_agree(percent))
-    rest = linked(pairs.select(F.col("node").alias("u"), F.col("other").alias("v")).distinct())
+    def apart() -> DataFrame:
+        """The columns whose documents the links do not connect yet, with the
+        group of each document and the column's largest group."""
+        groups = connected_components(links)
+        rows = shared.where(F.col("node") != F.col("leader.node")).join(groups, "node", "left")
+        rows = rows.select("shingle", "node", "n", "place", F.coalesce("component", "node").alias("group"))
+        sizes = rows.groupBy("shingle", "group").agg(F.count("*").alias("size"))
+        mixed = sizes.groupBy("shingle").agg(
+            F.max(F.struct("size", "group"))["group"].alias("main"), F.sum("size").alias("size"), F.count("*").alias("groups")
+        )
+        rows = rows.join(mixed.where("groups > 1").drop("groups"), "shingle").join(sketches.drop("n"), "node")
+        return store(rows.select("shingle", "node", "n", "place", "group", "sketch", "main", "size"), "apart")
+
+    # each document and those of its largest column that link with most of the earlier leaders
+    for _ in range(DRAWS):
+        rows = apart()
+        degrees = links.groupBy(F.col("u").alias("node")).agg(F.count("*").alias("degree"))
+        best = Window.partitionBy("shingle").orderBy(F.desc_nulls_last("degree"), F.xxhash64("node"))
+        drawn = rows.join(degrees, "node", "left").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= DRAWN)
+        drawn = drawn.select("shingle", "node", "n", "group", "sketch").toDF("shingle", "other", "other_n", "other_group", "other_sketch")
+        largest = rows.groupBy("node", "n", "group", "sketch").agg(F.max(F.struct("size", "shingle"))["shingle"].alias("shingle"))
+        pairs = largest.join(drawn, "shingle").where((F.col("group") != F.col("other_group")) & _sketches_agree(percent))
+        pairs = pairs.select(F.col("node").alias("u"), F.col("other").alias("v"))
+        links = store(links.union(linked(pairs)), "links")
+
+    # whoever is still outside the largest group of a column, and all others there
+    rows = apart()
+    other = rows.select("shingle", "node", "n", "place", "group", "sketch")
+    other = other.toDF("shingle", "other", "other_n", "other_place", "other_group", "other_sketch")
+    new = (F.col("group") != F.col("other_group")) & ((F.col("other_group") == F.col("main")) | (F.col("node") > F.col("other")))
+    pairs = rows.where("group != main").join(other, "shingle").where(new & _may_link(percent) & _sketches_agree(percent))
+    rest = linked(pairs.select(F.greatest("node", "other").alias("u"), F.least("node", "other").alias("v")).distinct())
 
     members = connected_components(links.union(rest))
     labelled = sets.select("doc_id", "node", "n").join(members, "node", "left").withColumn("component", F.coalesce("component", "node"))
