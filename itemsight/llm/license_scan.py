@@ -1,11 +1,11 @@
 """Finding licence statements by an exact set-similarity join.
 
-Every text is cut into overlapping blocks of words, and a block matches a
-template when it holds a given share of the template's distinct words.  Words
-are ordered by how many documents hold them.  A block that matches must hold
-one of a template's rarest words (its prefix), must have enough words left,
-and must have enough of the template's words at or after the first one found
-in that order; only what passes these filters is compared.
+A block of consecutive words matches a template when it holds a given share of
+the template's distinct words; blocks begin at every word of a text.  Words are
+ordered by how many documents hold them.  A text with a block that matches must
+hold one of the template's rarest words (its prefix) and enough of its words in
+all.  Only in texts that pass these filters does a block slide over the words
+around those of the prefix, and its overlap is updated on the way.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ TEMPLATES = {
 }
 #: Share of a template's distinct words that a block must hold.
 CONTAINMENT = 0.95
-#: Words of a block; blocks begin at every half of it, so that a statement of up to half a block lies whole in one.
-BLOCK = 40
+#: Words of a block: so many times those of the template, as other words may stand between them, and so many at least.
+BLOCK_TIMES, SHORTEST_BLOCK = 2, 40
 RESULT = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
 
 
@@ -56,6 +56,7 @@ class Template(NamedTuple):
     label: str
     words: tuple[bytes, ...]  # distinct, rarest first
     needed: int
+    block: int  # words of a block
 
 
 def document_frequencies(docs: DataFrame, words: list[bytes], text_col: str = "text") -> dict[bytes, int]:
@@ -80,26 +81,43 @@ class Scanner:
         rank = {word: i for i, word in enumerate(sorted(frequencies, key=lambda w: (frequencies[w], w)))}
         self.phrases = [(words_of(phrase), label) for phrase, label in phrases.items()]
         self.rarest = {min(words, key=rank.__getitem__) for words, _ in self.phrases}
-        self.index: dict[bytes, list[tuple[int, Template]]] = {}
+        self.index: dict[bytes, list[Template]] = {}
         for label, text in templates.items():
             words = tuple(sorted(set(words_of(text)), key=rank.__getitem__))
-            template = Template(label, words, ceil(containment * len(words) - 1e-9))
-            for place, word in enumerate(words[: len(words) - template.needed + 1]):
-                self.index.setdefault(word, []).append((place, template))
-
-    def _similar(self, words: list[bytes], hits: set[bytes]) -> dict[str, float]:
+            block = max(SHORTEST_BLOCK, BLOCK_TIMES * len(words_of(text)))
+            template = Template(label, words, ceil(containment * len(words) - 1e-9), block)
+            for word in self._prefix(template):
+                self.index.setdefault(word, []).append(template)
+
+    @staticmethod
+    def _prefix(template: Template) -> tuple[bytes, ...]:
+        """The rarest words, of which every block that matches holds one."""
+        return template.words[: len(template.words) - template.needed + 1]
+
+    def _overlap(self, words: list[bytes], template: Template) -> int:
+        """The most distinct words of the template that a block with a word of its prefix holds."""
+        wanted, prefix = set(template.words), set(self._prefix(template))
+        most, end = 0, 0
+        latest: dict[bytes, int] = {}  # where each word in the block stands last, in this order
+        for hit in (i for i, word in enumerate(words) if word in prefix):
+            for i in range(max(end, hit - template.block + 1), min(len(words), hit + template.block)):
+                if words[i] in wanted:
+                    latest.pop(words[i], None)
+                    latest[words[i]] = i
+                    while latest[oldest := next(iter(latest))] <= i - template.block:
+                        del latest[oldest]
+                    most = max(most, len(latest))
+            end = min(len(words), hit + template.block)
+        return most
+
+    def _similar(self, words: list[bytes], distinct: set[bytes]) -> dict[str, float]:
         """Labels with the largest containment of their template in a block."""
         found: dict[str, float] = {}
-        blocks = {b for i, word in enumerate(words) if word in hits for b in (i // (BLOCK // 2), i // (BLOCK // 2) - 1) if b >= 0}
-        for start in blocks:
-            block = set(words[start * BLOCK // 2 : start * BLOCK // 2 + BLOCK])
-            for word in hits & block:
-                for place, template in self.index[word]:
-                    if len(block) < template.needed or len(template.words) - place < template.needed:
-                        continue
-                    overlap = sum(w in block for w in template.words)
-                    if overlap >= template.needed:
-                        found[template.label] = max(found.get(template.label, 0), overlap / len(template.words))
+        for template in {template for word in self.index.keys() & distinct for template in self.index[word]}:
+            if len(distinct.intersection(template.words)) >= template.needed:
+                overlap = self._overlap(words, template)
+                if overlap >= template.needed:
+                    found[template.label] = max(found.get(template.label, 0), overlap / len(template.words))
         return found
 
     def scan(self, text: str | None) -> tuple:
@@ -112,8 +130,7 @@ class Scanner:
                     places = [i for i, w in enumerate(words) if w == phrase[0] and words[i : i + len(phrase)] == phrase]
                     starts += places
                     base |= {label} if places else set()
-        hits = self.index.keys() & distinct
-        similar = self._similar(words, hits) if hits else {}
+        similar = self._similar(words, distinct)
         score = 1.0 if base else max(similar.values(), default=0.0)
         ends = (min(starts), max(starts)) if starts else (None, None)
         return len(words), len(starts), *ends, ",".join(sorted(base)), ",".join(sorted(base | similar.keys())), score

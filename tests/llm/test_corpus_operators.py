@@ -164,6 +164,20 @@ def test_licenses(spark, empty):
     assert license_scan.scan_licenses(empty).count() == 0
 
 
+def test_license_statements_are_found_at_every_place(spark):
+    notice = (
+        "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law"
+    )
+    own = " ".join(f"word{i}" for i in range(60))
+    texts = [(i, "x " * i + notice) for i in range(45)] + [(i, "x " * i + own + " x" * i) for i in range(45, 90)]
+    # neither half of a statement counts without the other nearby
+    texts.append((90, notice.replace("Unless", "x " * 40 + "Unless")))
+    templates = {"apache-2": license_scan.TEMPLATES["apache-2"], "own": own}
+    found = license_scan.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string"), {}, templates).collect()
+    assert {r["doc_id"]: r["labels"] for r in found} == {i: "apache-2" if i < 45 else "own" if i < 90 else "" for i in range(91)}
+
+
 def test_ngram_groups_equal_brute_force(docs, empty):
     word, sets = re.compile(rb"[^\x20\x09-\x0d]+"), {}
     for doc_id, text, *_ in rows():
