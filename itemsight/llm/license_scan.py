@@ -5,7 +5,9 @@ the template's distinct words; blocks begin at every word of a text.  Words are
 ordered by how many documents hold them.  A text with a block that matches must
 hold one of the template's rarest words (its prefix) and enough of its words in
 all.  Only in texts that pass these filters does a block slide over the words
-around those of the prefix, and its overlap is updated on the way.
+around those of the prefix, and its overlap is updated on the way.  Where a
+template has all words of another and more, as the Lesser GPL's notice has those
+of the GPL's, a block that holds it whole does not count for the other.
 """
 
 from __future__ import annotations
@@ -28,17 +30,36 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-#: Statements that name a licence wherever most of their words stand together.
+#: Statements that name a licence wherever most of their words stand together, after the licences' own notices.
 TEMPLATES = {
-    "agpl-3": "licensed under the GNU Affero General Public License, version 3",
+    "agpl-3": (
+        "licensed under the GNU Affero General Public License, version 3",
+        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, version 3",
+    ),
     "apache-2": "you may not use this file except in compliance with the License unless required by applicable law",
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that",
     "cc-by-sa": "licensed under a Creative Commons Attribution ShareAlike license",
-    "gpl-2": "licensed under the GNU General Public License, version 2",
-    "gpl-3": "licensed under the GNU General Public License, version 3",
-    "lgpl-3": "licensed under the GNU Lesser General Public License, version 3",
+    "gpl-2": (
+        "licensed under the GNU General Public License, version 2",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, version 2",
+    ),
+    "gpl-3": (
+        "licensed under the GNU General Public License, version 3",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, version 3",
+    ),
+    "lgpl-2": (
+        "licensed under the GNU Lesser General Public License, version 2",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, version 2",
+    ),
+    "lgpl-3": (
+        "licensed under the GNU Lesser General Public License, version 3",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, version 3",
+    ),
     "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software",
-    "mpl-2": "subject to the terms of the Mozilla Public License, version 2",
+    "mpl-2": (
+        "subject to the terms of the Mozilla Public License, v. 2.0",
+        "subject to the terms of the Mozilla Public License, version 2",
+    ),
 }
 #: Share of a template's distinct words that a block must hold.
 CONTAINMENT = 0.95
@@ -52,11 +73,16 @@ def words_of(text: str | None) -> list[bytes]:
     return WORD.findall((text or "").encode("utf-8", "replace").lower())
 
 
+def _texts(texts: str | tuple[str, ...]) -> tuple[str, ...]:
+    return (texts,) if isinstance(texts, str) else texts
+
+
 class Template(NamedTuple):
     label: str
     words: tuple[bytes, ...]  # distinct, rarest first
     needed: int
     block: int  # words of a block
+    more: tuple[frozenset[bytes], ...]  # what templates of other labels add to the words
 
 
 def document_frequencies(docs: DataFrame, words: list[bytes], text_col: str = "text") -> dict[bytes, int]:
@@ -77,15 +103,17 @@ def document_frequencies(docs: DataFrame, words: list[bytes], text_col: str = "t
 class Scanner:
     """The templates with the inverted index of their prefixes."""
 
-    def __init__(self, phrases: Mapping[str, str], templates: Mapping[str, str], frequencies: dict[bytes, int], containment: float):
+    def __init__(self, phrases: Mapping[str, str], templates: Mapping[str, str | tuple[str, ...]], frequencies: dict[bytes, int], containment: float):
         rank = {word: i for i, word in enumerate(sorted(frequencies, key=lambda w: (frequencies[w], w)))}
         self.phrases = [(words_of(phrase), label) for phrase, label in phrases.items()]
         self.rarest = {min(words, key=rank.__getitem__) for words, _ in self.phrases}
         self.index: dict[bytes, list[Template]] = {}
-        for label, text in templates.items():
-            words = tuple(sorted(set(words_of(text)), key=rank.__getitem__))
-            block = max(SHORTEST_BLOCK, BLOCK_TIMES * len(words_of(text)))
-            template = Template(label, words, ceil(containment * len(words) - 1e-9), block)
+        statements = [(label, words_of(text)) for label, texts in templates.items() for text in _texts(texts)]
+        for label, statement in statements:
+            words = tuple(sorted(set(statement), key=rank.__getitem__))
+            block = max(SHORTEST_BLOCK, BLOCK_TIMES * len(statement))
+            more = tuple(frozenset(other).difference(words) for name, other in statements if name != label and set(other) > set(words))
+            template = Template(label, words, ceil(containment * len(words) - 1e-9), block, more)
             for word in self._prefix(template):
                 self.index.setdefault(word, []).append(template)
 
@@ -96,7 +124,7 @@ class Scanner:
 
     def _overlap(self, words: list[bytes], template: Template) -> int:
         """The most distinct words of the template that a block with a word of its prefix holds."""
-        wanted, prefix = set(template.words), set(self._prefix(template))
+        wanted, prefix = set(template.words).union(*template.more), set(self._prefix(template))
         most, end = 0, 0
         latest: dict[bytes, int] = {}  # where each word in the block stands last, in this order
         for hit in (i for i, word in enumerate(words) if word in prefix):
@@ -106,7 +134,8 @@ class Scanner:
                     latest[words[i]] = i
                     while latest[oldest := next(iter(latest))] <= i - template.block:
                         del latest[oldest]
-                    most = max(most, len(latest))
+                    if len(latest) > most and not any(latest.keys() >= more for more in template.more):
+                        most = max(most, sum(word in latest for word in template.words))
             end = min(len(words), hit + template.block)
         return most
 
@@ -137,17 +166,19 @@ class Scanner:
 
 
 def scan_licenses(
-    docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, str] = TEMPLATES,
+    docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, str | tuple[str, ...]] = TEMPLATES,
     containment: float = CONTAINMENT, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """One row per row of ``docs``: its number of words, the places of the
     phrases (their number, the first and the last), the labels of the phrases,
-    those labels with the templates' labels, and the best containment.
+    those labels with the templates' labels, and the best containment.  A label
+    may have several templates.
 
     A null or empty text has no words and empty labels; other columns are
     ignored.  ``docs`` is read twice, the first time to order the words.
     """
-    vocabulary = sorted({word for text in (*phrases, *templates.values()) for word in words_of(text)})
+    statements = [text for texts in templates.values() for text in _texts(texts)]
+    vocabulary = sorted({word for text in (*phrases, *statements) for word in words_of(text)})
     frequencies = dict.fromkeys(vocabulary, 0) | document_frequencies(docs, vocabulary, text_col)
     scanner = Scanner(phrases, templates, frequencies, containment)
     names = ["doc_id", *(field.split()[0] for field in RESULT.split(", "))]

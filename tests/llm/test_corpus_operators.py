@@ -164,6 +164,36 @@ def test_licenses(spark, empty):
     assert license_scan.scan_licenses(empty).count() == 0
 
 
+def gnu_notice(name: str, version: str) -> str:
+    return (
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published "
+        f"by the Free Software Foundation, either version {version} of the License, or (at your option) any later version. "
+        f"This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty "
+        f"of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."
+    )
+
+
+def test_standard_license_notices_are_found(spark):
+    gpl, lesser = "General Public License", "Lesser General Public License"
+    notices = [
+        (gnu_notice(gpl, "2"), "gpl-2"),
+        (gnu_notice(gpl, "3"), "gpl-3"),
+        (gnu_notice(lesser, "2.1"), "lgpl-2"),
+        (gnu_notice(lesser, "3"), "lgpl-3"),
+        (gnu_notice("Affero General Public License", "3"), "agpl-3"),
+        (f"{gnu_notice(lesser, '3')} {gnu_notice(gpl, '3')}", "gpl-3,lgpl-3"),
+        (f"{gnu_notice(gpl, '3')} {gnu_notice(lesser, '3')}", "gpl-3,lgpl-3"),
+        (
+            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+            "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+            "mpl-2",
+        ),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(notices)], "doc_id long, text string")
+    found = {r["doc_id"]: r["labels"] for r in license_scan.scan_licenses(docs).collect()}
+    assert found == {i: label for i, (_, label) in enumerate(notices)}
+
+
 def test_license_statements_are_found_at_every_place(spark):
     notice = (
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
