@@ -32,14 +32,17 @@ RESULT = "lang_pred string, score double"
 
 
 def language_samples(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, str]:
-    """Sample text per language: the labelled texts of smallest hash, cut."""
+    """Sample text per language: the different labelled texts, cut, of smallest hash."""
+    cut = F.substring(text_col, 1, SAMPLE_CHARS)
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
         F.col(lang_col).alias("lang"),
-        F.substring(text_col, 1, SAMPLE_CHARS).alias("text"),
-        F.xxhash64(text_col).alias("hash"),
+        cut.alias("text"),
+        F.xxhash64(cut).alias("hash"),
     )
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "text"))
-    chosen = rows.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_TEXTS).orderBy("lang", "rank").collect()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    smallest = rows.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= SAMPLE_TEXTS)
+    texts = rows.join(F.broadcast(smallest), ["lang", "hash"]).groupBy("lang", "rank").agg(F.min("text").alias("text"))
+    chosen = texts.orderBy("lang", "rank").collect()
     samples: dict[str, list[str]] = {}
     for row in chosen:
         samples.setdefault(row["lang"], []).append(row["text"])

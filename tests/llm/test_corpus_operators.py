@@ -84,6 +84,12 @@ def test_languages(spark, data_dir, docs, empty):
     assert language_id.language_samples(empty) == {}
 
 
+def test_language_samples_hold_different_texts(spark):
+    texts = [f"text number {i}" for i in range(20)]
+    docs = spark.createDataFrame([(text, "en") for text in texts for _ in range(70)], "text string, lang string")
+    assert sorted(language_id.language_samples(docs)["en"].split("\n")) == sorted(texts)
+
+
 def test_phrases_are_the_longest_matches():
     sample, text = "the cat and the hat", "the hat and cat"
     parser = language_id.CrossParser((("xx", sample),))
