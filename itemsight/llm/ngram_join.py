@@ -158,6 +158,7 @@ def similar_documents(
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))  # never null, unlike the id
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs, words))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,14 +167,15 @@ def similar_documents(
             sets = shingler(rows[1].to_pylist())
             columns = [
                 rows[0],
+                rows[2],
                 pa.array([set_id(s) for s in sets], pa.int64()),
                 pa.array([len(s) for s in sets], pa.int64()),
                 _lists([sketch(s) for s in sets]),
                 _lists([prefix(s, frequent.value, percent) for s in sets]),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "n", "sketch", "first"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "node", "n", "sketch", "first"])
 
-    schema = "doc_id long, node long, n long, sketch array<long>, first array<long>"
+    schema = "doc_id long, key long, node long, n long, sketch array<long>, first array<long>"
     sets = store(docs.mapInArrow(describe, schema), "sets")
 
     # the columns of the product that hold more than one distinct set
@@ -182,7 +184,7 @@ def similar_documents(
     shared = store(nodes.join(leader, "shingle"), "columns")
 
     # one document per set
-    keys = sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+    keys = sets.where("n > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
     keys = store(keys, "keys")
     sketches = keys.select("node", "n", "sketch")
     other_sketches = sketches.toDF("other", "other_n", "other_sketch")
@@ -197,7 +199,8 @@ def similar_documents(
         """The pairs ``u, v`` whose full overlap reaches the threshold."""
         pairs = store(pairs, "pairs")
         ends = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-        texts = docs.join(keys.join(ends, "node", "left_semi").select("node", "doc_id"), "doc_id").select("node", "text")
+        texts = docs.join(keys.join(ends, "node", "left_semi").select("node", "key"), "key").select("node", "text")
+        texts = texts.dropDuplicates(["node"])  # repeated rows have one key
         full = store(texts.mapInArrow(shingle, "node long, shingles array<long>"), "shingles")
         both = pairs.join(full.toDF("u", "a"), "u").join(full.toDF("v", "b"), "v")
         both = both.select("u", "v", (F.size("a") + F.size("b")).alias("total"), F.size(F.array_intersect("a", "b")).alias("overlap"))

@@ -230,6 +230,15 @@ def test_ngram_groups_equal_brute_force(docs, empty):
     assert ngram_join.similar_documents(empty).count() == 0
 
 
+def test_rows_without_an_id_connect_others(spark):
+    words = passage(random.Random(8), 200).split()
+    # the first and the last text have too little in common to link with each other
+    texts = [" ".join(words[i : i + 160]) for i in (0, 12, 24)]
+    docs = spark.createDataFrame([(1, texts[0]), (None, texts[1]), (None, texts[1]), (2, texts[2])], "doc_id long, text string")
+    assert {r["component_id"] for r in ngram_join.similar_documents(docs).collect()} == {1}
+    assert {r["component_id"] for r in ngram_join.similar_documents(docs.where("doc_id > 0")).collect()} == {1, 2}
+
+
 @pytest.mark.parametrize("length", [400, 120])
 def test_repeated_passages_equal_brute_force(docs, length):
     data = {r[0]: (r[1] or "").encode() for r in rows()}
