@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -93,19 +94,30 @@ def nearest_neighbours(
     row that the condition ``is_query`` (on ``vec_id``) selects, by Euclidean
     distance in double precision, ties to the smaller id.
 
-    A row is no neighbour of its own.  Null, zero or non-finite vectors, those
-    without an id and those of another length than the sample's most frequent
-    one take no part; equal vectors are searched once.  If no vector is left
-    the result is empty.
+    A row is no neighbour of its own.  Null, zero or non-finite vectors and
+    those without an id take no part; equal vectors are searched once.  Vectors
+    of each length have a forest of their own and are neighbours of each other
+    only.  If no vector is left the result is empty.
     """
-    spark = table.sparkSession
     vectors = valid_vectors(table, id_col, vector_col)
     points = store(distinct_vectors(vectors, k + 1), "points")
+    size = F.size("vector")
+    counts = {row["size"]: row["count"] for row in points.groupBy(size.alias("size")).count().collect()} or {0: 0}
+    found = [
+        _neighbours_of_one_length(vectors.where(size == n), points.where(size == n), count, is_query, k, sample, trees, leaf, recall)
+        for n, count in sorted(counts.items())
+    ]
+    return reduce(DataFrame.union, found)
+
+
+def _neighbours_of_one_length(
+    vectors: DataFrame, points: DataFrame, count: int, is_query, k: int, sample: int, trees: int, leaf: int, recall: float
+) -> DataFrame:
+    """The neighbours among ``vectors``, of which ``points`` are the ``count`` distinct ones."""
+    spark = vectors.sparkSession
     fitted = points.orderBy(F.xxhash64("vector"), "vec_id").limit(sample).select("vector").toPandas()["vector"]
-    size = int(fitted.map(len).mode().max()) if len(fitted) else 0
-    drawn = matrix(fitted[fitted.map(len) == size]) if size else np.zeros((1, 1))
-    points = points.where(F.size("vector") == size)
-    depth = int(np.clip(np.round(np.log2(max(points.count(), 1) / leaf)), 0, max(0, np.log2(len(drawn) / 16))))
+    drawn = matrix(fitted) if len(fitted) else np.zeros((1, 1))
+    depth = int(np.clip(np.round(np.log2(max(count, 1) / leaf)), 0, max(0, np.log2(len(drawn) / 16))))
     forest = Forest(drawn, depth, trees)
     visits = forest.visits_needed(drawn, k, recall)
     shared = spark.sparkContext.broadcast(forest)  # at most sample / 16 nodes per tree
@@ -133,7 +145,7 @@ def nearest_neighbours(
             parts.append(pd.DataFrame({"query": query, "vec_id": ids[best], "score": distances[best]}))
         return pd.concat(parts)
 
-    asked = vectors.where(is_query & (F.size("vector") == size))
+    asked = vectors.where(is_query)
     queries = asked.groupBy("vector").agg(F.min("vec_id").alias("query"))
     kind = points.schema["vector"].dataType.simpleString()
     routed = queries.repartition("query").mapInPandas(route, f"tree int, node long, query long, vector {kind}")

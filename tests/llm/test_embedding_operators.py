@@ -43,6 +43,13 @@ def test_neighbours(spark, table, vectors):
     assert nearest_neighbours(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
 
 
+def test_neighbours_have_the_length_of_the_query(spark):
+    rows = [(i, [float(i), 1.0, 2.0]) for i in range(20)] + [(i, [float(i), 1.0]) for i in range(20, 25)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = nearest_neighbours(table, F.col("vec_id").isin(0, 20), k=2).collect()
+    assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in found) == [(0, 1, 1), (0, 2, 2), (20, 1, 21), (20, 2, 22)]
+
+
 @pytest.mark.parametrize("group", [800, 60])
 def test_duplicates(spark, table, vectors, group):
     unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
