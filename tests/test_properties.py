@@ -68,7 +68,7 @@ def test_grouped_miner_equals_brute_force(spark):
     assert {(r.grp, tuple(r["items"])): r.support for r in got.collect()} == _brute(rows, 0.25, 3, group=True)
 
 
-def test_every_subset_of_a_frequent_set_is_frequent(spark, miner_path):
+def test_every_subset_of_a_frequent_set_is_frequent(spark):
     rows = _baskets(8, n=100)
     pairs = spark.createDataFrame([(t, i) for t, items, _, _ in rows for i in items], "tid string, item int")
     found = {tuple(r["items"]) for r in mining.frequent_itemsets(pairs, tid="tid", item="item",
@@ -142,7 +142,7 @@ def test_sample_rate_is_one_when_population_small():
     assert sample_rate_for_itemsets(10**10, 2, 20_000, 4, 0.01, 0.01) < 0.01
 
 
-def test_miner_on_empty_input(spark, miner_path):
+def test_miner_on_empty_input(spark):
     pairs = spark.createDataFrame([], "tid string, item int")
     assert mining.frequent_itemsets(pairs, tid="tid", item="item", min_support=0.3, max_size=3).count() == 0
     weights = spark.createDataFrame([], "grp string, tid string, weight int")
