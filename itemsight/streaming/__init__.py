@@ -9,14 +9,18 @@ batch that is replayed after a failure overwrites its own result.
 
 from itemsight.streaming.jobs import (
     cohort_marker_counts_stream,
+    current_ratings,
     genre_average_rating_stream,
     genre_daily_ratings_stream,
     genre_top_movies_stream,
+    rating_sessions,
 )
 
 __all__ = [
     "cohort_marker_counts_stream",
+    "current_ratings",
     "genre_average_rating_stream",
     "genre_daily_ratings_stream",
     "genre_top_movies_stream",
+    "rating_sessions",
 ]

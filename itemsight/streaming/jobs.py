@@ -17,10 +17,11 @@ from itemsight.functions.text import trim_control
 from itemsight.operators import filters as flt
 from itemsight.operators import generators as gen
 from itemsight.operators.ranking import top_k_per_group
+from itemsight.plans import rating_history
 from itemsight.session import materialize, scratch_path
 from itemsight.sources import readers
 from itemsight.sources.tables import SCHEMAS, table_path
-from itemsight.streaming.results import all_batches, latest_snapshot, snapshot_writer
+from itemsight.streaming.results import all_batches, change_writer, combined_changes, latest_snapshot, snapshot_writer
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
@@ -182,3 +183,48 @@ GENRE_DAILY_RATINGS_SQL = (
     "CAST(COUNT(*) AS BIGINT) AS n_ratings, AVG(r.rating) AS avg_rating "
     "FROM entries e JOIN ratings r USING (movie_id) WHERE r.rating IS NOT NULL GROUP BY 1, 2"
 )
+
+
+# --------------------------------------------------------------------------
+# Each user's current ratings and periods of activity
+# --------------------------------------------------------------------------
+
+def current_ratings(spark: SparkSession, folder: str, checkpoint: str | None = None, output: str | None = None,
+                    max_files_per_trigger: int | None = None, source: str | None = None) -> DataFrame:
+    """Each user's newest rating of each movie, kept while ratings stream in
+    late, repeated or revised.
+
+    Every batch writes the newest of its own ratings; the newest over all
+    batches is the result.  It depends on the times in the rows alone, so no
+    state has to wait for late ones and their order does not matter.
+    """
+    checkpoint, output = _locations(spark, "current-ratings", checkpoint, output)
+    newest = rating_history.latest_ratings
+    rows = stream_table(spark, folder, "ratings", max_files_per_trigger, source)
+    _run(rows, "append", change_writer(output, newest, newest), checkpoint)
+    return combined_changes(spark, output, SCHEMAS["ratings"], newest).select("user_id", "movie_id", "rating", "ts")
+
+
+def rating_sessions(spark: SparkSession, folder: str, max_gap: int = rating_history.SESSION_GAP, checkpoint: str | None = None,
+                    output: str | None = None, max_files_per_trigger: int | None = None, source: str | None = None) -> DataFrame:
+    """Each user's ratings in sessions without a pause of more than
+    ``max_gap`` seconds, kept while ratings stream in.
+
+    The stream's state remembers the ratings seen, so that repeated rows count
+    once, however late.  Every batch writes pieces of sessions; a late rating
+    is a piece of its own that may lengthen a session or join two.
+    """
+    checkpoint, output = _locations(spark, "rating-sessions", checkpoint, output)
+    rows = rating_history.rated(stream_table(spark, folder, "ratings", max_files_per_trigger, source))
+    rows = rows.dropDuplicates(["user_id", "movie_id", "ts", "rating"])
+
+    def pieces(batch: DataFrame) -> DataFrame:
+        return rating_history.session_pieces(batch, max_gap)
+
+    def joined(found: DataFrame) -> DataFrame:
+        return rating_history.join_sessions(found, max_gap)
+
+    _run(rows, "append", change_writer(output, pieces, joined), checkpoint)
+    schema = "user_id BIGINT, session_start BIGINT, session_end BIGINT, n_ratings BIGINT, total DOUBLE"
+    sessions = combined_changes(spark, output, schema, joined)
+    return sessions.select("user_id", "session_start", "session_end", "n_ratings", (F.col("total") / F.col("n_ratings")).alias("avg_rating"))

@@ -9,10 +9,10 @@ from collections import Counter
 
 import duckdb
 
-from itemsight.plans import cohort, genesets, movies, rules
+from itemsight.plans import cohort, genes, genesets, movies, rating_history, rules
 from itemsight.sources.tables import SCHEMAS, table_path
 
-PLAN_MODULES = (cohort, genesets, movies, rules)
+PLAN_MODULES = (cohort, genes, genesets, movies, rating_history, rules)
 
 
 def data_root() -> str:
