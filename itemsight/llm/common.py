@@ -33,7 +33,21 @@ def store(df: DataFrame, label: str) -> DataFrame:
     that it is computed once and a lost executor re-reads it."""
     path = scratch_path(df.sparkSession, label)
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    written.stored_at = path
+    return written
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``store`` has returned.
+
+    Only for tables that nothing reads any more: all that was made from them
+    must have been stored itself, or a lost executor could not recompute it.
+    """
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(table.stored_at)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def number_in_groups(df: DataFrame, group: list[str], order: list[str], spread: Column, name: str) -> DataFrame:

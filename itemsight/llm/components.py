@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemsight.llm.common import store
+from itemsight.llm.common import discard, store
 
 
 def _to_smallest(edges: DataFrame) -> DataFrame:
@@ -38,4 +38,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select(F.explode(F.array(F.struct("v", "m"), F.struct(F.col("u").alias("v"), "m"))).alias("e"))
             .select(F.col("e.v").alias("u"), F.col("e.m").alias("v"))
         )
-        edges = store(smaller.where("u != v").distinct(), "edges")
+        before, edges = edges, store(smaller.where("u != v").distinct(), "edges")
+        discard(before)

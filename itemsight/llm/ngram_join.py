@@ -10,7 +10,7 @@ counted for the others.
 
 A column with very many documents must not yield all their pairs.  Every
 document is compared with one leader of its columns first, then with the other
-leaders, then with the best linked documents of its largest column.  At last,
+leaders, then with one well linked document of its largest column at a time.  At last,
 those that no chain of links connects with the largest group of a column yet
 are compared with the other groups there.
 """
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from itemsight.llm.common import read_table, store
+from itemsight.llm.common import discard, read_table, store
 from itemsight.llm.components import connected_components
 from itemsight.llm.shingles import Shingler, mix
 
@@ -36,9 +36,10 @@ PERCENT = 85
 FREQUENT, FREQUENT_DOCS = 200_000, 10
 #: Texts shingled at a time.
 TEXTS = 500
-#: Rounds in which documents are compared with others of their largest column,
-#: and how many others.  They save later comparisons and never change the result.
-DRAWS, DRAWN = 2, 32
+#: Rounds in which documents are compared with another of their largest column,
+#: and how many others it is chosen from.  They save later comparisons and never
+#: change the result.
+DRAWS, DRAWN = 3, 64
 #: A pair above the threshold is missed with a probability of exp(-45) at most, like a clash of 64-bit hashes.
 CERTAINTY = 45
 #: Bits of a set's sketch, in words of 64.
@@ -134,13 +135,16 @@ def _may_link(percent: int) -> Column:
     return (100 + percent) * most >= percent * (F.col("n") + F.col("other_n"))
 
 
+def _differing_bits() -> Column:
+    """The number of bits in which ``sketch, other_sketch`` differ."""
+    return sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+
+
 def _sketches_agree(percent: int) -> Column:
     """Whether ``sketch, other_sketch`` differ in no more bits than those of
     linked sets of ``n`` and ``other_n`` n-grams may.  Each n-gram that only
     one of the sets has changes one bit at most."""
-    bits = sum(
-        (F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0)
-    )
+    bits = _differing_bits()
     unlike = (100 + percent) * bits <= (100 - percent) * (F.col("n") + F.col("other_n"))
     return unlike & (bits <= sketch_distance(percent))
 
@@ -204,21 +208,22 @@ def similar_documents(
         full = store(texts.mapInArrow(shingle, "node long, shingles array<long>"), "shingles")
         both = pairs.join(full.toDF("u", "a"), "u").join(full.toDF("v", "b"), "v")
         both = both.select("u", "v", (F.size("a") + F.size("b")).alias("total"), F.size(F.array_intersect("a", "b")).alias("overlap"))
-        return both.where((100 + percent) * F.col("overlap") >= percent * F.col("total")).select("u", "v")
+        found = store(both.where((100 + percent) * F.col("overlap") >= percent * F.col("total")).select("u", "v"), "links")
+        discard(pairs, full)
+        return found
 
     with_leader = shared.withColumns({"other_n": F.col("leader.n"), "other_place": F.col("leader.place"), "other": F.col("leader.node")})
     with_leader = with_leader.where((F.col("node") != F.col("other")) & _may_link(percent)).select("node", "other").distinct()
     with_leader = with_leader.join(sketches, "node").join(other_sketches, "other").where(_sketches_agree(percent))
     with_leader = store(with_leader.select("node", "other"), "leaders")
-    nearest = with_leader.groupBy("node").agg(F.min("other").alias("other"))
-    links = store(linked(nearest.toDF("u", "v")), "links")
+    links = linked(with_leader.groupBy("node").agg(F.min("other")).toDF("u", "v"))
 
     # the other leaders, where no chain of links has led to them yet
     groups = connected_components(links)
     other_groups = groups.toDF("other", "other_group")
     open_pairs = with_leader.join(groups, "node", "left").join(other_groups, "other", "left")
     open_pairs = open_pairs.where(F.coalesce("component", "node") != F.coalesce("other_group", "other")).select("node", "other")
-    links = store(links.union(linked(open_pairs.toDF("u", "v"))), "links")
+    links = links.union(linked(open_pairs.toDF("u", "v")))
 
     def apart() -> DataFrame:
         """The columns whose documents the links do not connect yet, with the
@@ -233,7 +238,7 @@ def similar_documents(
         rows = rows.join(mixed.where("groups > 1").drop("groups"), "shingle").join(sketches.drop("n"), "node")
         return store(rows.select("shingle", "node", "n", "place", "group", "sketch", "main", "size"), "apart")
 
-    # each document and those of its largest column that link with most of the earlier leaders
+    # each document and the one with the closest sketch of those in its largest column that have most links
     for _ in range(DRAWS):
         rows = apart()
         degrees = links.groupBy(F.col("u").alias("node")).agg(F.count("*").alias("degree"))
@@ -242,8 +247,9 @@ def similar_documents(
         drawn = drawn.select("shingle", "node", "n", "group", "sketch").toDF("shingle", "other", "other_n", "other_group", "other_sketch")
         largest = rows.groupBy("node", "n", "group", "sketch").agg(F.max(F.struct("size", "shingle"))["shingle"].alias("shingle"))
         pairs = largest.join(drawn, "shingle").where((F.col("group") != F.col("other_group")) & _sketches_agree(percent))
-        pairs = pairs.select(F.col("node").alias("u"), F.col("other").alias("v"))
-        links = store(links.union(linked(pairs)), "links")
+        pairs = pairs.groupBy(F.col("node").alias("u")).agg(F.min_by("other", F.struct(_differing_bits(), "other")).alias("v"))
+        links = links.union(linked(pairs))
+        discard(rows)
 
     # whoever is still outside the largest group of a column, and all others there
     rows = apart()
@@ -254,6 +260,7 @@ def similar_documents(
     rest = linked(pairs.select(F.greatest("node", "other").alias("u"), F.least("node", "other").alias("v")).distinct())
 
     members = connected_components(links.union(rest))
+    discard(rows, shared, with_leader, keys)
     labelled = sets.select("doc_id", "node", "n").join(members, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return labelled.join(smallest, "component", "left").select(

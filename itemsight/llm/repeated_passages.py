@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from itemsight.llm.common import read_table, shuffle_partitions, store
+from itemsight.llm.common import discard, read_table, shuffle_partitions, store
 from itemsight.llm.shingles import mix, powers
 from itemsight.session import scratch_path
 
@@ -92,9 +92,10 @@ def _covered(size: int, stretches: list[dict]) -> np.ndarray:
 
 
 def _again(strings: DataFrame) -> DataFrame:
-    """The keys that stand at more than one place, with the first of these."""
+    """The keys that stand at more than one place, with the first of these.
+    They are written, so that Spark can split a join with a very common one."""
     first = F.min(F.struct("row", "anchor")).alias("first")
-    return strings.groupBy("key").agg(F.count("*").alias("places"), first).where("places > 1").drop("places")
+    return store(strings.groupBy("key").agg(F.count("*").alias("places"), first).where("places > 1").drop("places"), "again")
 
 
 def _items(strings: DataFrame) -> DataFrame:
@@ -172,17 +173,20 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text_col: str = "text"
 
     grams = store(texts.select("row", "data").mapInArrow(first_keys, KEYS), "strings")
     texts = _bucketed(texts.join(_items(common(grams)), "row", "left"))
-    items, settled = texts.where("items is not null").select("row", "items").distinct(), []
+    discard(grams)
+    items, settled, used = texts.where("items is not null").select("row", "items").distinct(), [], []
     for width in (split**3, split**2):
-        strings = asked(items, stretches(width))
-        strings = store(strings.join(_again(strings), "key", "left"), "settled")
+        covered = asked(items, stretches(width))
+        strings = store(covered.join(_again(covered), "key", "left"), "settled")
+        discard(covered, *used)
         settled.append(strings.where("first is not null"))
         # stretches with one key are equal, so one of them can stand for all against the others of its bucket
         still_open = strings.where("first is null").select("bucket").distinct()
         compared = strings.where("first is null or (row = first.row and anchor = first.anchor)").join(still_open, "bucket")
-        strings = asked(_items(compared), parts(width // split))
-        items = _items(common(strings))
+        used = [asked(_items(compared), parts(width // split))]
+        items = _items(common(*used))
     strings = asked(items, parts(1))
+    discard(*used)
     settled.append(common(strings))
     places = [found.select("row", F.struct("begin", "end").alias("place")) for found in settled]
     known = reduce(DataFrame.union, places).groupBy("row").agg(F.collect_set("place").alias("known"))
@@ -224,8 +228,9 @@ def _tables(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that
-    stand more than once."""
+    stand more than once: its ``text``, and the sizes and the hash of its bytes."""
     left = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    text = F.make_valid_utf8(F.col("data").cast("string")).alias("text")  # a character that was cut in two becomes U+FFFD
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["begin"])
     return left.select(
         "document.doc_id",
@@ -233,4 +238,5 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("data", 256).alias("kept_sha256"),
+        text,
     )
