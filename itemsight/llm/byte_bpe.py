@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemsight.llm.common import read_table, tokenizer_file
-from itemsight.llm.memo import Memo
+from itemsight.llm.memo import Memo, worker_model
 
 #: Unicode white space.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -95,10 +94,9 @@ class ByteBpe:
         return b"".join(map(self.known.__getitem__, self.chunks.findall(text or "")))
 
 
-@lru_cache(maxsize=1)
 def byte_bpe(rank_file: bytes) -> ByteBpe:
     """The worker's encoder for a rank file's content."""
-    return ByteBpe(rank_file)
+    return worker_model(ByteBpe, rank_file)
 
 
 def encode_documents(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -11,7 +11,6 @@ one table, so that many stretches of text are walked at once.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from itemsight.llm.common import read_table
+from itemsight.llm.memo import worker_model
 
 #: Bound of the labelled sample: texts per language and characters of each.
 SAMPLE_TEXTS, SAMPLE_CHARS = 64, 1000
@@ -151,10 +151,9 @@ class CrossParser:
         return languages, scores
 
 
-@lru_cache(maxsize=1)
 def cross_parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
     """The worker's parser for the samples."""
-    return CrossParser(samples)
+    return worker_model(CrossParser, samples)
 
 
 def language_of(text: Column, samples: dict[str, str]) -> Column:

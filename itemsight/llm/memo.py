@@ -1,8 +1,16 @@
-"""A bounded memory for values computed from short keys."""
+"""What a Python worker remembers between tasks, within bounds."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache
+
+
+@lru_cache(maxsize=1)
+def worker_model(build: Callable, *arguments):
+    """The one large model that a worker holds.  Workers live on from stage to
+    stage, so the next stage's model takes the place of the last one's."""
+    return build(*arguments)
 
 
 class Memo(dict):

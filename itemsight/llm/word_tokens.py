@@ -10,12 +10,11 @@ from __future__ import annotations
 import string
 import struct
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from itemsight.llm.memo import Memo
+from itemsight.llm.memo import Memo, worker_model
 
 #: Words that a worker remembers (about 150 bytes each, twice this many at most).
 REMEMBERED_WORDS = 400_000
@@ -67,7 +66,6 @@ class WordIds:
         return b"".join(map(self.known.__getitem__, data.split()))
 
 
-@lru_cache(maxsize=1)
 def word_ids(spec: str) -> WordIds:
     """The worker's encoder for a tokenizer file's content."""
-    return WordIds(spec)
+    return worker_model(WordIds, spec)
