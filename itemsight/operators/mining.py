@@ -46,7 +46,7 @@ from itemsight.session import materialize
 BROADCAST_SET_ROWS = 200_000
 
 # Item lists broadcast into a literal must be counted at or below this size.
-BROADCAST_ITEMS = 100_000
+BROADCAST_ITEMS = 4_000
 
 
 def _check_support(min_support: float) -> None:
@@ -66,6 +66,9 @@ def weighted_baskets(pairs: DataFrame, tid: str, item: str, weights: DataFrame |
     groups = list(group_by)
     if weights is None and groups:
         raise ValueError("group_by needs a weights table that carries the group columns")
+    if weights is not None:
+        # only transactions with a weight get a basket; basket building goes on in the join's partitions
+        pairs = pairs.select(tid, item).distinct().join(weights.select(tid), tid, "left_semi")
     baskets = build_baskets(pairs, tid, item)
     if weights is None:
         return baskets.select(tid, "items", F.lit(1).cast("bigint").alias("w"))

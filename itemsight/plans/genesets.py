@@ -165,7 +165,7 @@ def frequent_gene_sets_per_cancer(spark: SparkSession, folder: str, min_support:
 
 
 def _levels(spark: SparkSession, folder: str, k: int):
-    sets = frequent_gene_sets(spark, folder)
+    sets = frequent_gene_sets(spark, folder, max_size=k)
     singles = sets.filter(F.size("items") == 1).select(F.element_at("items", 1).alias("item"))
     level = sets.filter(F.size("items") == k).select("items")
     return level, singles

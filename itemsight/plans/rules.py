@@ -26,11 +26,11 @@ def scan_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_itemsets(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
-    """Valid lines as ``(support, items)``, items as listed.  With
-    ``quarantine`` the invalid lines are written there with their text."""
+    """Valid lines as ``(support, items)``, items as listed.  The invalid lines
+    are written with their text to ``quarantine``, by default a new folder
+    ``quarantined-lines-...`` under the checkpoint folder."""
     valid, invalid = readers.read_itemsets(spark, folder, with_invalid=True)
-    if quarantine:
-        sink.write_lines(invalid, quarantine)
+    sink.write_lines(invalid, quarantine or scratch_path(spark, "quarantined-lines"))
     return valid
 
 
@@ -100,8 +100,8 @@ def filter_min_confidence(spark: SparkSession, folder: str, min_confidence: floa
 
 def association_rules(spark: SparkSession, folder: str, min_confidence: float = 0.6,
                       quarantine: str | None = None) -> DataFrame:
-    """Rules above ``min_confidence``, highest confidence first.  With
-    ``quarantine`` the lines that are not itemsets are written there."""
+    """Rules above ``min_confidence``, highest confidence first.  Lines that are
+    not itemsets are written to ``quarantine`` as by ``read_itemsets``."""
     return rules.association_rules(read_itemsets(spark, folder, quarantine), min_confidence)
 
 

@@ -59,6 +59,15 @@ def test_miner_equals_brute_force(spark, seed, max_size):
     assert {(None, tuple(r["items"])): r.support for r in got.collect()} == _brute(rows, 0.2, max_size, weighted=False)
 
 
+def test_miner_with_more_frequent_items_than_a_literal_may_hold(spark, monkeypatch):
+    monkeypatch.setattr(mining, "BROADCAST_ITEMS", 2)
+    rows = _baskets(6)
+    pairs = spark.createDataFrame([(t, i) for t, items, _, _ in rows for i in items], "tid string, item int")
+    weights = spark.createDataFrame([(t, w) for t, _, w, _ in rows], "tid string, weight int")
+    got = mining.frequent_itemsets(pairs, tid="tid", item="item", min_support=0.2, max_size=3, weights=weights)
+    assert {(None, tuple(r["items"])): r.support for r in got.collect()} == _brute(rows, 0.2, 3)
+
+
 def test_grouped_miner_equals_brute_force(spark):
     rows = _baskets(5, n=80)
     pairs = spark.createDataFrame([(t, i) for t, items, _, _ in rows for i in items], "tid string, item int")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from pyspark.sql import functions as F
 
 from itemsight.functions.numbers import shortest_decimal
 from itemsight.plans import cohort, genesets, movies, rules
+from itemsight.session import checkpoint_dir
 from itemsight.sinks import text as sink
 from itemsight.sources import readers
 
@@ -61,6 +63,15 @@ def test_quarantine_keeps_invalid_lines(spark, data_dir, scratch):
     assert n_bad == counts.n_invalid and valid.count() == counts.n_itemsets
 
 
+def test_invalid_lines_are_kept_without_being_asked(spark, data_dir):
+    folder, kept = os.path.join(data_dir, "odd"), os.path.join(checkpoint_dir(spark).removeprefix("file:"), "quarantined-lines-*")
+    before = set(glob.glob(kept))
+    rules.association_rules(spark, folder)
+    (written,) = set(glob.glob(kept)) - before
+    want = rules.quarantined_itemset_lines(spark, folder).collect()
+    assert sorted(r.line for r in sink.read_lines(spark, written).collect()) == sorted(r.line for r in want)
+
+
 def test_lines_come_back_in_order_from_many_files(spark, scratch):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
