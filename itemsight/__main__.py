@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 
 from itemsight import streaming
 from itemsight.operators import rules as rule_ops
-from itemsight.plans import cohort, genes, genesets, movies, rating_history, recommendations, rules, subtypes
+from itemsight.plans import cohort, controls, genes, genesets, movies, prediction, rating_history, recommendations, rules, subtypes
 from itemsight.sinks import text as sink
 from itemsight.sources import readers
 
@@ -37,7 +37,7 @@ WRITERS = {
 
 def _all_jobs() -> dict:
     jobs = {}
-    for module in (cohort, genes, genesets, movies, rating_history, recommendations, rules, subtypes, streaming):
+    for module in (cohort, controls, genes, genesets, movies, prediction, rating_history, recommendations, rules, subtypes, streaming):
         for name in getattr(module, "__all__", None) or dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "").startswith("itemsight.") and not name.startswith("_"):
