@@ -46,7 +46,9 @@ def explode_subsets(baskets: DataFrame, min_size: int = 1, max_size: int | None
 
     Subsets are generated level by level: a subset of size k is extended only
     by the basket's items above its largest item, so each subset is produced
-    once, in ascending order, and no row ever holds more than one subset.
+    once, in ascending order, and no row ever holds more than one subset.  The
+    subsets that begin with the same item come from one task, those of a large
+    basket from many.
     """
     if max_size is None:
         raise ValueError("max_size is required: the number of subsets grows as 2^n")
@@ -57,7 +59,9 @@ def explode_subsets(baskets: DataFrame, min_size: int = 1, max_size: int | None
     if min_size == 0:
         levels.append(sets.select(id_col, F.filter("items", lambda x: F.lit(False)).alias("subset")))
     frontier = sets.select(id_col, "items", F.explode("items").alias("_x")).select(
-        id_col, "items", F.array("_x").alias("subset"))
+        id_col, F.filter("items", lambda y: y > F.col("_x")).alias("items"), F.array("_x").alias("subset"))
+    if max_size > 1:
+        frontier = frontier.repartition(id_col, "subset")
     for size in range(1, max_size + 1):
         if size > 1:
             frontier = frontier.select(

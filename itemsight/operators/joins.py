@@ -33,8 +33,12 @@ def marker_pair_counts(pairs: DataFrame, markers: DataFrame) -> DataFrame:
 
 
 def join_cohort_baskets(cohort: DataFrame, baskets: DataFrame) -> DataFrame:
-    """``(patient_id, items)`` once per cohort row whose patient has a basket."""
-    return cohort.select("patient_id").join(baskets, "patient_id")
+    """``(patient_id, items)`` once per cohort row whose patient has a basket.
+
+    A patient's cohort rows are counted before the join and their copies of the
+    basket made after it, spread over all tasks."""
+    counted = cohort.groupBy("patient_id").agg(F.count(F.lit(1)).alias("_n"))
+    return replicate_rows(baskets.join(counted, "patient_id"), "_n")
 
 
 def join_genre_ratings(entries: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from itemsight.functions.numbers import shortest_decimal
 from itemsight.operators import generators as gen
-from itemsight.operators import mining
+from itemsight.operators import joins, mining
 from itemsight.operators.approximate import sample_rate_for_itemsets, sketch_size
 from itemsight.operators.ranking import global_rank
 from itemsight.operators.skew import replicate_rows
@@ -158,3 +159,27 @@ def test_miner_on_empty_input(spark):
     grouped = mining.frequent_itemsets(pairs, tid="tid", item="item", min_support=0.3, max_size=3,
                                        weights=weights, group_by=["grp"])
     assert grouped.count() == 0
+
+
+@pytest.fixture()
+def small_parts_stay_apart(spark):
+    """Spark merges small partitions, as all are in tests; here it must not."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.unset(name)
+
+
+def test_copies_of_a_basket_are_spread(spark, small_parts_stay_apart):
+    cohort = spark.createDataFrame([("hot",)] * 20_000 + [("a",), ("a",), ("none",)], "patient_id string")
+    baskets = spark.createDataFrame([("hot", [1, 2]), ("a", [3]), ("b", [4])], "patient_id string, items array<int>")
+    got = joins.join_cohort_baskets(cohort, baskets)
+    assert Counter((r.patient_id, tuple(r["items"])) for r in got.collect()) == {("hot", (1, 2)): 20_000, ("a", (3,)): 2}
+    assert got.where("patient_id = 'hot'").groupBy(F.spark_partition_id()).count().count() > 1
+
+
+def test_subsets_of_one_basket_come_from_many_tasks(spark, small_parts_stay_apart):
+    basket = spark.createDataFrame([("p", list(range(60)))], "patient_id string, items array<int>")
+    got = gen.explode_subsets(basket, 2, 3)
+    assert got.distinct().count() == got.count() == 60 * 59 // 2 + 60 * 59 * 58 // 6
+    assert got.where("size(subset) = 3").groupBy(F.spark_partition_id()).count().count() > 1
