@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,27 +51,41 @@ def discard(*tables: DataFrame) -> None:
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def parts_of_large_groups(df: DataFrame, group: list[str]) -> DataFrame:
+    """The groups that exceed an even share of a shuffle partition, their
+    columns prefixed with ``_``, and the number of such shares in ``_parts``:
+    at most twice as many as there are shuffle partitions."""
+    share = max(1, -(-df.count() // shuffle_partitions(df.sparkSession)))
+    large = df.groupBy(*group).count().where(F.col("count") > share)
+    return large.select(*[F.col(c).alias(f"_{c}") for c in group], F.ceil(F.col("count") / share).cast("int").alias("_parts"))
+
+
 def number_in_groups(df: DataFrame, group: list[str], order: list[str], spread: Column, name: str) -> DataFrame:
     """Add ``name``: a gapless number from 0 within each group.
 
-    A group may hold any share of the rows: it is cut into as many parts as
-    the session has shuffle partitions by the hash ``spread``, each part is
-    numbered on its own, and the parts' sizes (groups times parts rows) give
-    the first number of each part.  ``df`` is read twice, the first time for
-    the columns of ``group`` and ``spread`` only.
+    A group may hold any share of the rows.  Groups that exceed an even share
+    of a shuffle partition are cut by the hash ``spread`` into parts of about
+    that share; each part is numbered on its own and starts where those before
+    it end.  There are at most twice as many such parts as shuffle partitions,
+    however many rows and groups there are, so their starts are broadcast.
+    ``df`` is read three times, twice for the columns of ``group`` and
+    ``spread`` only.
     """
-    parts = shuffle_partitions(df.sparkSession)
-    dealt = df.withColumn("_part", F.pmod(spread, F.lit(parts)).cast("int"))
+    large = parts_of_large_groups(df, group)
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group])
+    dealt = df.join(F.broadcast(large), same, "left").withColumn("_part", F.pmod(spread, F.coalesce("_parts", F.lit(1))).cast("int"))
+    dealt = dealt.drop(*[f"_{c}" for c in group])
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     first = (
-        dealt.groupBy(*group, "_part")
+        dealt.where(F.col("_parts").isNotNull())
+        .groupBy(*group, "_part")
         .count()
-        .select(*group, "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first"))
+        .select(*[F.col(c).alias(f"_{c}") for c in group], F.col("_part").alias("_of"), F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first"))
     )
     within = Window.partitionBy(*group, "_part").orderBy(*order)
     return (
         dealt.withColumn("_row", F.row_number().over(within))
-        .join(F.broadcast(first), [*group, "_part"])
-        .withColumn(name, F.col("_first") + F.col("_row") - 1)
-        .drop("_part", "_row", "_first")
+        .join(F.broadcast(first), same & (F.col("_part") == F.col("_of")), "left")
+        .withColumn(name, F.coalesce("_first", F.lit(0)) + F.col("_row") - 1)
+        .drop("_part", "_parts", "_of", "_row", "_first", *[f"_{c}" for c in group])
     )
