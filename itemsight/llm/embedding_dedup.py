@@ -30,6 +30,8 @@ MISSED = 0.003
 GROUP = 800
 #: Directions on which collisions are counted.
 DIRECTIONS = 48
+#: Half the window's width, as a multiple of the distance of a pair at the threshold.
+WINDOW = 0.8
 
 
 def collisions_needed(directions: int, distance: float, window: float, missed: float) -> int:
@@ -38,6 +40,25 @@ def collisions_needed(directions: int, distance: float, window: float, missed: f
     return int(NormalDist(directions * p, sqrt(directions * p * (1 - p))).inv_cdf(missed))
 
 
+def window_collisions(projected: np.ndarray, window: float) -> np.ndarray:
+    """On how many columns each pair of rows lies within ``window``, counted
+    above the diagonal.
+
+    A column is sorted, so that the rows that collide with one are those that
+    follow it up to the end of its window; other pairs are never looked at.
+    """
+    n = len(projected)
+    count = np.zeros(n * n, np.uint8)
+    for column in projected.T:
+        order = np.argsort(column)
+        line = column[order]
+        ahead = np.searchsorted(line, line + window, "right") - np.arange(1, n + 1)
+        before = np.repeat(order, ahead)
+        after = order[np.arange(ahead.sum()) + np.repeat(np.arange(1, n + 1) - np.cumsum(ahead) + ahead, ahead)]
+        count[np.minimum(before, after) * n + np.maximum(before, after)] += 1
+    return count.reshape(n, n)
+
+
 def local_components(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The smallest row that each of ``n`` rows is connected to."""
     root = np.arange(n)
@@ -71,7 +92,7 @@ def embedding_duplicates(
     same_side = 1 - acos(similarity) / pi
     groupings = ceil(log(missed) / log(1 - same_side**sides)) if total > group else 1
     distance = sqrt(2 - 2 * similarity)
-    window = 1.2 * distance
+    window = WINDOW * distance
     needed = collisions_needed(directions, distance, window, missed)
 
     def unit(vectors: pd.Series) -> np.ndarray:
@@ -104,11 +125,8 @@ def embedding_duplicates(
         vectors, cells, block = unit(rows["vector"]), np.stack(rows["cells"].to_list()), rows["block"].to_numpy()
         grouping, within = rows["grouping"].iloc[0], rows["low"].iloc[0] == rows["high"].iloc[0]
         normals = np.random.default_rng(vectors.shape[1] + 1_000_003).standard_normal((vectors.shape[1], directions))
-        projected = (vectors @ normals).astype(np.float32).T
-        count = np.zeros((len(rows), len(rows)), np.uint8)
-        for line in projected:
-            count += np.abs(line[:, None] - line) <= window
-        left, right = np.nonzero(np.triu(count >= needed, 1))
+        count = window_collisions(vectors @ normals, window)
+        left, right = np.nonzero(count >= needed)
         linked = np.einsum("ij,ij->i", vectors[left], vectors[right]) >= similarity
         left, right = left[linked], right[linked]
         if not within:
