@@ -3,7 +3,8 @@
 Each tree halves the vectors again and again at the median of their projection
 on the line through two random ones.  A query walks all trees through one
 priority queue ordered by how close it lies to the borders it did not cross,
-and the vectors of the leaves it reaches are ranked by their exact distance.
+and the vectors of the leaves it reaches are ranked by their exact distance,
+each in the first tree that leads to it.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from functools import reduce
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -24,9 +26,9 @@ from itemsight.llm.vectors import distinct_vectors, matrix, valid_vectors
 SAMPLE = 20_000
 TREES = 8
 #: Vectors per leaf that the depth aims at.
-LEAF = 400
+LEAF = 100
 #: Recall that the number of visited leaves must reach on the sample.
-RECALL = 0.97
+RECALL = 0.95
 
 
 class Forest:
@@ -122,39 +124,56 @@ def _neighbours_of_one_length(
     visits = forest.visits_needed(drawn, k, recall)
     shared = spark.sparkContext.broadcast(forest)  # at most sample / 16 nodes per tree
 
+    asked = vectors.where(is_query)
+    queries = asked.groupBy("vector").agg(F.min("vec_id").alias("query"))
+    # Leaves and their queries are cut into blocks where the sample allows no deeper trees.
+    rows = 5 * leaf
+    blocks = max(1, ceil(count / 2**depth / rows))
+    query_blocks = max(1, ceil(queries.count() * visits / (trees * 2**depth) / rows)) if blocks > 1 else 1
+    first_leaf = np.arange(trees) << (depth + 1)  # leaves are numbered through all trees
+
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            leaves = shared.value.leaves(matrix(batch["vector"])) if len(batch) else np.zeros((0, trees))
+            leaves = shared.value.leaves(matrix(batch["vector"])) + first_leaf if len(batch) else np.zeros((0, trees), int)
             for tree in range(trees):
-                yield batch.assign(tree=tree, node=leaves[:, tree])
+                yield batch.assign(leaf=leaves[:, tree], earlier=list(leaves[:, :tree]))
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for query, vector in zip(batch["query"], batch["vector"]):
-                way = shared.value.visit(np.asarray(vector, np.float64), visits)
-                yield pd.DataFrame(way, columns=["tree", "node"]).assign(query=query, vector=[vector] * len(way))
+                way = np.sort([first_leaf[tree] + node for tree, node in shared.value.visit(np.asarray(vector, np.float64), visits)])
+                earlier = [way[: np.searchsorted(way, first_leaf[n >> (depth + 1)])] for n in way]
+                yield pd.DataFrame({"query": query, "vector": [vector] * len(way), "leaf": way, "earlier": earlier})
 
     def rank(queries: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or found.empty:
             return pd.DataFrame({"query": [], "vec_id": [], "score": []})
         found = found.sort_values("vec_id")
-        candidates, ids, parts = matrix(found["vector"]), found["vec_id"].to_numpy(), []
-        for query, vector in zip(queries["query"], queries["vector"]):
-            distances = np.sqrt(((candidates - np.asarray(vector, np.float64)) ** 2).sum(axis=1))
+        candidates, ids, earlier = matrix(found["vector"]), found["vec_id"].to_numpy(), np.stack(found["earlier"].to_list())
+        seen, parts = np.zeros(trees << (depth + 1), bool), []
+        for query, vector, way in zip(queries["query"], queries["vector"], queries["earlier"]):
+            seen[way] = True
+            new = np.flatnonzero(~seen[earlier].any(axis=1))
+            seen[way] = False
+            distances = np.sqrt(((candidates[new] - np.asarray(vector, np.float64)) ** 2).sum(axis=1))
             best = np.argsort(distances, kind="stable")[: k + 1]
-            parts.append(pd.DataFrame({"query": query, "vec_id": ids[best], "score": distances[best]}))
-        return pd.concat(parts)
+            parts.append((np.full(len(best), query), ids[new[best]], distances[best]))
+        return pd.DataFrame(dict(zip(["query", "vec_id", "score"], map(np.concatenate, zip(*parts)))))
+
+    def in_blocks(df: DataFrame, key: str, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
+        """Each row in its own block, once for each block of the other side."""
+        block, zero = F.pmod(F.xxhash64(key), F.lit(own_blocks)), F.lit(0).cast("long")
+        return df.withColumn(own, block).withColumn(other, F.explode(F.sequence(zero, zero + (other_blocks - 1))))
 
-    asked = vectors.where(is_query)
-    queries = asked.groupBy("vector").agg(F.min("vec_id").alias("query"))
     kind = points.schema["vector"].dataType.simpleString()
-    routed = queries.repartition("query").mapInPandas(route, f"tree int, node long, query long, vector {kind}")
-    placed = points.select("vec_id", "vector").mapInPandas(place, f"vec_id long, vector {kind}, tree int, node long")
+    routed = queries.repartition("query").mapInPandas(route, f"query long, vector {kind}, leaf int, earlier array<int>")
+    placed = points.select("vec_id", "vector").mapInPandas(place, f"vec_id long, vector {kind}, leaf int, earlier array<int>")
+    meet = ["leaf", "block", "query_block"]
     near = (
-        routed.groupBy("tree", "node")
-        .cogroup(placed.groupBy("tree", "node"))
+        in_blocks(routed, "query", "query_block", query_blocks, "block", blocks)
+        .groupBy(*meet)
+        .cogroup(in_blocks(placed, "vec_id", "block", blocks, "query_block", query_blocks).groupBy(*meet))
         .applyInPandas(rank, "query long, vec_id long, score double")
-        .distinct()
     )
     nearest = Window.partitionBy("query").orderBy("score", "vec_id")
     near = near.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k + 1)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from itemsight.llm.ann_forest import nearest_neighbours
-from itemsight.llm.embedding_dedup import embedding_duplicates
+from itemsight.llm.embedding_dedup import embedding_duplicates, window_collisions
 
 SCHEMA = "vec_id long, embedding array<float>, score int, rank int"
 
@@ -28,9 +28,10 @@ def table(spark, vectors):
     return spark.createDataFrame(rows, SCHEMA).repartition(4)
 
 
-def test_neighbours(spark, table, vectors):
+@pytest.mark.parametrize("sample, leaf", [(20_000, 100), (64, 3)])  # the second one's leaves are cut into blocks
+def test_neighbours(spark, table, vectors, sample, leaf):
     points, hits = vectors.astype(float), 0
-    found = nearest_neighbours(table, F.col("vec_id") % 50 == 0, k=5, leaf=100).collect()
+    found = nearest_neighbours(table, F.col("vec_id") % 50 == 0, k=5, sample=sample, leaf=leaf).collect()
     for query in range(0, 900, 50):
         distances = np.sqrt(((points - points[query]) ** 2).sum(axis=1))
         distances[query] = np.inf
@@ -50,6 +51,13 @@ def test_neighbours_have_the_length_of_the_query(spark):
     assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in found) == [(0, 1, 1), (0, 2, 2), (20, 1, 21), (20, 2, 22)]
 
 
+def test_collisions_equal_all_differences():
+    projected = np.random.default_rng(5).standard_normal((70, 12))
+    projected[10:20] = projected[10]
+    near = np.abs(projected[:, None] - projected) <= 0.4
+    assert (window_collisions(projected, 0.4) == np.triu(near.sum(axis=2), 1)).all()
+
+
 @pytest.mark.parametrize("group", [800, 60])
 def test_duplicates(spark, table, vectors, group):
     unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
