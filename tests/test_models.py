@@ -40,6 +40,40 @@ def test_few_candidates(spark, scratch):
     assert found == {(u, m) for u in range(5) for m in range(4) if not (u + m) % 3}
 
 
+@pytest.mark.parametrize("sizes", [(2, 3, 40, 2), (32768, 131072, 1 << 21, 64)])
+def test_best_unrated_equals_all_predictions(spark, monkeypatch, sizes):
+    for name, size in zip(("PACK_USERS", "BLOCK_MOVIES", "HELD_SCORES", "STRIP"), sizes):
+        monkeypatch.setattr(recommendations, name, size)
+    rng = random.Random(8)
+    users, movies = ([(i, rng.randint(-4, 4) / 4, [rng.randint(-2, 2) / 2, 1.0]) for i in range(1, n)] for n in (9, 30))
+    seen = {(u, m) for u in range(1, 9) for m in range(1, 30) if rng.random() < (0.95 if u == 3 else 0.3)}
+    schema = "id int, bias double, tastes array<float>"
+    model = recommendations.Model(3.0, spark.createDataFrame(users, schema), spark.createDataFrame(movies, schema))
+    offered = spark.createDataFrame([(m,) for m in range(1, 29)], "m int")
+    found = recommendations.best_unrated(model, spark.createDataFrame(sorted(seen), "u int, m int"), offered, 4).collect()
+    want = []
+    for u, b, p in users:
+        scores = [(-(3.0 + b + c + p[0] * q[0] + p[1] * q[1]), m) for m, c, q in movies if m < 29 and (u, m) not in seen]
+        want += [(u, m, -score, rank) for rank, (score, m) in enumerate(sorted(scores)[:4], 1)]
+    assert sorted(map(tuple, found)) == sorted(want)
+
+
+@pytest.mark.parametrize("k", [1, 4, 10])
+def test_best_places_of_long_rows(k):
+    scores = np.random.default_rng(k).integers(0, 300, (40, 1000)) / 4
+    scores[scores < 10] = -np.inf
+    scores[0, 3:], scores[1] = -np.inf, -np.inf
+    rows, places = recommendations._best_places(scores, k)
+    for row, all_scores in enumerate(scores):
+        want = np.sort(all_scores[all_scores > -np.inf])[::-1][:k]
+        assert np.array_equal(np.sort(scores[row, places[rows == row]])[::-1][:k], want)
+
+
+def test_users_and_movies_are_sent_to_few_tasks():
+    """A million users and half a million movies must not be repeated hundreds of times."""
+    assert 1_000_000 // recommendations.PACK_USERS < 50 and 500_000 // recommendations.BLOCK_MOVIES < 5
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_subtypes_are_close_to_the_best_division(spark, seed):
     rng = random.Random(seed)
