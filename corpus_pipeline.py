@@ -3,7 +3,8 @@
 Each stage takes the documents that the one before has kept and is written as
 Parquet before the next begins: documents without a language go, one document
 of each group of near copies stays, passages that stand in several places are
-cut out, and what is left is packed into sequences of token ids.
+cut out, and what is left is packed into sequences of token ids, each of
+documents in one language.
 """
 
 from __future__ import annotations
@@ -51,10 +52,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids in pieces, with the sequence and the offset
-    that each piece takes."""
+    """The documents' token ids in pieces, with their language and the sequence
+    and the offset that each piece takes.  A sequence holds one language."""
     with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
-        return packing.pack_documents(docs, file.read(), with_ids=True)
+        return packing.pack_documents(docs, file.read(), with_ids=True, kind="lang")
 
 
 STAGES = [

@@ -67,56 +67,69 @@ def pack_histogram(counts: dict[int, int], capacity: int) -> list[Slots]:
     return slots
 
 
-def pack_pieces(pieces: DataFrame, key: list[str], capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_pieces(pieces: DataFrame, key: list[str], capacity: int = SEQUENCE_TOKENS, kind: str | None = None) -> DataFrame:
     """Add ``sequence_id`` (gapless from 0) and ``offset`` to rows with a
     ``length`` of 1 to ``capacity``.  ``key`` orders pieces of equal length.
+    Pieces that differ in the column ``kind``, which should have few values,
+    never share a sequence.
     ``pieces`` is read three times and should be a written table."""
     spark = pieces.sparkSession
-    histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most capacity rows
-    slots = spark.createDataFrame(
-        pack_histogram(histogram, capacity), "length long, _first long, _count long, _sequence long, offset long"
-    )
-    ranked = number_in_groups(pieces, ["length"], key, F.xxhash64(*key), "_rank")
+    group = [kind, "length"] if kind else ["length"]
+    histograms: dict[str | None, dict[int, int]] = {}
+    for *of, length, count in pieces.groupBy(*group).count().orderBy(*group).collect():  # at most capacity rows per kind
+        histograms.setdefault(of[0] if of else None, {})[length] = count
+    slots, sequences = [], 0
+    for of, histogram in histograms.items():
+        packed = pack_histogram(histogram, capacity)
+        slots += [(of, s.length, s.first, s.count, s.sequence + sequences, s.offset) for s in packed]
+        sequences += max(s.sequence + s.count for s in packed)
+    slots = spark.createDataFrame(slots, "_kind string, _length long, _first long, _count long, _sequence long, offset long")
+    ranked = number_in_groups(pieces, group, key, F.xxhash64(*key), "_rank")
     here = (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_first") + F.col("_count"))
-    slots = slots.withColumnRenamed("length", "_length")
+    if kind:
+        here &= F.col(kind).eqNullSafe(F.col("_kind"))
     return (
         ranked.join(F.broadcast(slots), (F.col("length") == F.col("_length")) & here)
         .withColumn("sequence_id", F.col("_sequence") + F.col("_rank") - F.col("_first"))
-        .drop("_length", "_first", "_count", "_sequence", "_rank")
+        .drop("_kind", "_length", "_first", "_count", "_sequence", "_rank")
     )
 
 
 def token_pieces(
     docs: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False,
-    id_col: str = "doc_id", text_col: str = "text",
+    id_col: str = "doc_id", text_col: str = "text", kind: str | None = None,
 ) -> DataFrame:
     """Encode every whole text, append ``end_id`` and cut the ids into pieces:
     ``doc_id, start, length, ids_crc32, doc_tokens`` and, if asked for, ``ids``.
-    A null text has the end id alone; other columns are ignored."""
+    A null text has the end id alone; of the other columns only the string
+    column ``kind`` is kept, if given."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, end = word_ids(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for key, text in zip(batch[0].to_pylist(), batch[1]):
+            kinds = [(of,) for of in batch[2].to_pylist()] if kind else [()] * len(batch)
+            for key, text, of in zip(batch[0].to_pylist(), batch[1], kinds):
                 ids = words.encode(text.as_py()) + end
                 for a in range(0, len(ids), 4 * capacity):
                     piece = ids[a : a + 4 * capacity]
-                    row = (key, a // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)
+                    row = (key, a // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, *of)
                     rows.append((*row, np.frombuffer(piece, "<i4")) if with_ids else row)
             if rows:
-                types = [pa.int64()] * 5 + [pa.list_(pa.int32())] * with_ids
+                types = [pa.int64()] * 5 + [pa.string()] * bool(kind) + [pa.list_(pa.int32())] * with_ids
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * with_ids
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(cut, schema)
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + [kind] * bool(kind) + ["ids"] * with_ids
+    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + f", `{kind}` string" * bool(kind) + ", ids array<int>" * with_ids
+    return docs.select(F.col(id_col).cast("long"), text_col, *[kind] * bool(kind)).mapInArrow(cut, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
-    """The pieces of all documents with their sequence and offset."""
-    pieces = store(token_pieces(docs, tokenizer, end_id, capacity, with_ids), "pieces")
-    return pack_pieces(pieces, ["doc_id", "start", "ids_crc32"], capacity)
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False,
+                   kind: str | None = None) -> DataFrame:
+    """The pieces of all documents with their sequence and offset; documents
+    that differ in the column ``kind`` never share a sequence."""
+    pieces = store(token_pieces(docs, tokenizer, end_id, capacity, with_ids, kind=kind), "pieces")
+    return pack_pieces(pieces, ["doc_id", "start", "ids_crc32"], capacity, kind)
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:

@@ -32,3 +32,17 @@ def test_one_row_of_each_group_of_copies_is_packed(spark, scratch):
     spark.createDataFrame(rows, SCHEMA).repartition(3).write.parquet(f"{scratch}/documents.parquet")
     packed = corpus_pipeline.run(spark, scratch).where("start = 0").collect()
     assert sorted(r["doc_id"] or 0 for r in packed) == [0, 1, 2, 4, 4, 7]
+
+
+def test_a_sequence_holds_one_language(spark, scratch):
+    def text(letters: str, seed: int) -> str:
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(80))
+
+    letters = {"aa": "abcdefghij", "bb": "klmnopqrst"}
+    rows = [(10 * i + n, text(of, 10 * i + n), lang if n < 4 else None, "web", 0) for i, (lang, of) in enumerate(letters.items()) for n in range(8)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/documents.parquet")
+    packed = corpus_pipeline.run(spark, scratch).collect()
+    assert {r["doc_id"]: r["lang"] for r in packed} == {doc_id: "aa" if doc_id < 10 else "bb" for doc_id, *_ in rows}
+    languages = {(r["sequence_id"], r["lang"]) for r in packed}
+    assert sorted(sequence for sequence, _ in languages) == list(range(len(languages)))
