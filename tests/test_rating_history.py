@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from itemsight import streaming
+from itemsight.operators import pairs, skew
 from itemsight.operators.pairs import correlation, pair_sums
 from itemsight.operators.running import totals_before
 from itemsight.plans import rating_history
@@ -66,6 +67,22 @@ def test_pairs_of_a_large_group(spark, chunk):
         assert (r["r"] is None) == (wanted is None) and (wanted is None or abs(r["r"] - wanted) < 1e-9)
 
 
+def largest_partition(table):
+    return max(r["count"] for r in table.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_tasks_do_not_grow_with_the_table(spark, scratch, monkeypatch):
+    """Eight times the default number of tasks are needed here."""
+    tasks = 8 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(skew, "TASK_ROWS", 50)
+    monkeypatch.setattr(pairs, "TASK_PAIRS", 50)
+    rows = spark.range(50 * tasks).select(F.col("id").alias("user_id"), (F.col("id") % 7).alias("movie_id"), F.lit(1.0).alias("rating"), F.col("id").alias("ts"))
+    rows.write.parquet(f"{scratch}/ratings.parquet")
+    sums = pair_sums(rows.select((F.col("user_id") / 2).cast("long").alias("g"), "user_id", "rating"), "g", "user_id", "rating")
+    for table, size in ((sums, 25 * tasks),):
+        assert table.count() == size and largest_partition(table) < size / 8
+
+
 def test_totals_before_across_parts(spark):
     rng = random.Random(3)
     rows = [("hot" if rng.random() < 0.8 else rng.choice("ab"), rng.randint(0, 300), i) for i in range(3000)]
