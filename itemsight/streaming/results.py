@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from itemsight.session import materialize
 
 #: Batches after which the changes are written combined.
 MERGE_EVERY = 16
@@ -67,7 +68,7 @@ def change_writer(output: str, shape: Combine, combine: Combine) -> Callable[[Da
         changes = shape(batch)
         earlier = _changes(batch.sparkSession, output, batch_id - 1)
         if earlier is not None and (batch_id + 1) % MERGE_EVERY == 0:
-            changes = combine(earlier.unionByName(changes))
+            changes = combine(earlier.unionByName(materialize(changes, "changes")))  # written, as combining may read them twice
         changes.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
     return write
 

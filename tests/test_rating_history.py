@@ -79,8 +79,9 @@ def test_tasks_do_not_grow_with_the_table(spark, scratch, monkeypatch):
     rows = spark.range(50 * tasks).select(F.col("id").alias("user_id"), (F.col("id") % 7).alias("movie_id"), F.lit(1.0).alias("rating"), F.col("id").alias("ts"))
     rows.write.parquet(f"{scratch}/ratings.parquet")
     history = rating_history.rating_against_history(spark, scratch)
+    pieces = rows.select("user_id", F.col("ts").alias("session_start"), F.col("ts").alias("session_end"), F.lit(1).alias("n_ratings"), F.lit(1.0).alias("total"))
     sums = pair_sums(rows.select((F.col("user_id") / 2).cast("long").alias("g"), "user_id", "rating"), "g", "user_id", "rating")
-    for table, size in ((history, 50 * tasks), (sums, 25 * tasks)):
+    for table, size in ((history, 50 * tasks), (rating_history.join_sessions(pieces), 50 * tasks), (sums, 25 * tasks)):
         assert table.count() == size and largest_partition(table) < size / 8
 
 
