@@ -8,11 +8,12 @@ Pairs whose sizes, whose n-grams left after the common one, or whose sketches
 show that they cannot reach the threshold are dropped, and the full overlap is
 counted for the others.
 
-A column with very many documents must not yield all their pairs.  Every
-document is compared with one leader of its columns first, then with the other
-leaders, then with one well linked document of its largest column at a time.  At last,
-those that no chain of links connects with the largest group of a column yet
-are compared with the other groups there.
+A column with very many documents must not yield a row for each of their
+pairs.  Every document is compared with one leader of its columns first.  Then
+only columns are left whose documents no chain of links connects yet.  Short
+ones list their pairs; long ones are multiplied in tiles of bounded size, each
+within a task, which returns no more links than it takes to connect the
+documents of the tile.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemsight.llm.common import discard, read_table, store
@@ -36,10 +37,9 @@ PERCENT = 85
 FREQUENT, FREQUENT_DOCS = 200_000, 10
 #: Texts shingled at a time.
 TEXTS = 500
-#: Rounds in which documents are compared with another of their largest column,
-#: and how many others it is chosen from.  They save later comparisons and never
-#: change the result.
-DRAWS, DRAWN = 3, 64
+#: Documents of a column that lists its pairs, at most, and n-grams on each side
+#: of a tile of the longer ones.  They never change the result.
+LISTED, TILE = 32, 500_000
 #: A pair above the threshold is missed with a probability of exp(-45) at most, like a clash of 64-bit hashes.
 CERTAINTY = 45
 #: Bits of a set's sketch, in words of 64.
@@ -149,6 +149,32 @@ def _sketches_agree(percent: int) -> Column:
     return unlike & (bits <= sketch_distance(percent))
 
 
+def connecting_links(sets: pa.ListArray, group: np.ndarray, rows: np.ndarray, columns: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between the sets at ``rows`` and those at ``columns``, as few as
+    connect all groups that any links between them connect."""
+    found, group = [], group.copy()
+    _, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    ends = np.cumsum(sizes)
+    inside = np.zeros(len(sets), bool)
+    inside[columns] = True
+    columns = np.flatnonzero(inside)
+    others, starts = codes[np.repeat(inside, sizes)], np.cumsum(sizes[columns]) - sizes[columns]
+    held = np.zeros(len(codes) + 1, np.int32)
+    for row in rows.tolist():
+        own = codes[ends[row] - sizes[row] : ends[row]]
+        held[own] = 1
+        overlap = np.add.reduceat(held[others], starts)
+        held[own] = 0
+        linked = columns[(100 + percent) * overlap >= percent * (sizes[columns] + sizes[row])]
+        joined, first = np.unique(group[linked], return_index=True)
+        new = joined != group[row]
+        if new.any():
+            found += [(row, other) for other in linked[first[new]].tolist()]
+            group[np.isin(group, joined[new])] = group[row]
+    return found
+
+
 def similar_documents(
     docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -199,13 +225,16 @@ def similar_documents(
             pairs = [(node, s) for node, s in zip(rows[0].to_pylist(), shingler(rows[1].to_pylist())) if set_id(s) == node]
             yield pa.RecordBatch.from_arrays([pa.array([node for node, _ in pairs], pa.int64()), _lists([s for _, s in pairs])], ["node", "shingles"])
 
+    def full_sets(nodes: DataFrame) -> DataFrame:
+        """``node, shingles``: all n-grams of the nodes."""
+        texts = docs.join(keys.join(nodes, "node", "left_semi").select("node", "key"), "key").select("node", "text")
+        texts = texts.dropDuplicates(["node"])  # repeated rows have one key
+        return store(texts.mapInArrow(shingle, "node long, shingles array<long>"), "shingles")
+
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs ``u, v`` whose full overlap reaches the threshold."""
         pairs = store(pairs, "pairs")
-        ends = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-        texts = docs.join(keys.join(ends, "node", "left_semi").select("node", "key"), "key").select("node", "text")
-        texts = texts.dropDuplicates(["node"])  # repeated rows have one key
-        full = store(texts.mapInArrow(shingle, "node long, shingles array<long>"), "shingles")
+        full = full_sets(pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct())
         both = pairs.join(full.toDF("u", "a"), "u").join(full.toDF("v", "b"), "v")
         both = both.select("u", "v", (F.size("a") + F.size("b")).alias("total"), F.size(F.array_intersect("a", "b")).alias("overlap"))
         found = store(both.where((100 + percent) * F.col("overlap") >= percent * F.col("total")).select("u", "v"), "links")
@@ -215,52 +244,52 @@ def similar_documents(
     with_leader = shared.withColumns({"other_n": F.col("leader.n"), "other_place": F.col("leader.place"), "other": F.col("leader.node")})
     with_leader = with_leader.where((F.col("node") != F.col("other")) & _may_link(percent)).select("node", "other").distinct()
     with_leader = with_leader.join(sketches, "node").join(other_sketches, "other").where(_sketches_agree(percent))
-    with_leader = store(with_leader.select("node", "other"), "leaders")
     links = linked(with_leader.groupBy("node").agg(F.min("other")).toDF("u", "v"))
 
-    # the other leaders, where no chain of links has led to them yet
-    groups = connected_components(links)
-    other_groups = groups.toDF("other", "other_group")
-    open_pairs = with_leader.join(groups, "node", "left").join(other_groups, "other", "left")
-    open_pairs = open_pairs.where(F.coalesce("component", "node") != F.coalesce("other_group", "other")).select("node", "other")
-    links = links.union(linked(open_pairs.toDF("u", "v")))
-
-    def apart() -> DataFrame:
-        """The columns whose documents the links do not connect yet, with the
-        group of each document and the column's largest group."""
-        groups = connected_components(links)
-        rows = shared.where(F.col("node") != F.col("leader.node")).join(groups, "node", "left")
-        rows = rows.select("shingle", "node", "n", "place", F.coalesce("component", "node").alias("group"))
-        sizes = rows.groupBy("shingle", "group").agg(F.count("*").alias("size"))
-        mixed = sizes.groupBy("shingle").agg(
-            F.max(F.struct("size", "group"))["group"].alias("main"), F.sum("size").alias("size"), F.count("*").alias("groups")
-        )
-        rows = rows.join(mixed.where("groups > 1").drop("groups"), "shingle").join(sketches.drop("n"), "node")
-        return store(rows.select("shingle", "node", "n", "place", "group", "sketch", "main", "size"), "apart")
-
-    # each document and the one with the closest sketch of those in its largest column that have most links
-    for _ in range(DRAWS):
-        rows = apart()
-        degrees = links.groupBy(F.col("u").alias("node")).agg(F.count("*").alias("degree"))
-        best = Window.partitionBy("shingle").orderBy(F.desc_nulls_last("degree"), F.xxhash64("node"))
-        drawn = rows.join(degrees, "node", "left").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= DRAWN)
-        drawn = drawn.select("shingle", "node", "n", "group", "sketch").toDF("shingle", "other", "other_n", "other_group", "other_sketch")
-        largest = rows.groupBy("node", "n", "group", "sketch").agg(F.max(F.struct("size", "shingle"))["shingle"].alias("shingle"))
-        pairs = largest.join(drawn, "shingle").where((F.col("group") != F.col("other_group")) & _sketches_agree(percent))
-        pairs = pairs.groupBy(F.col("node").alias("u")).agg(F.min_by("other", F.struct(_differing_bits(), "other")).alias("v"))
-        links = links.union(linked(pairs))
-        discard(rows)
-
-    # whoever is still outside the largest group of a column, and all others there
-    rows = apart()
-    other = rows.select("shingle", "node", "n", "place", "group", "sketch")
+    # the columns whose documents the links do not connect yet, with the group of each document and the column's largest group
+    rows = shared.join(connected_components(links), "node", "left")
+    rows = rows.select("shingle", "node", "n", "place", F.coalesce("component", "node").alias("group"))
+    sizes = rows.groupBy("shingle", "group").agg(F.count("*").alias("size"), F.sum("n").alias("held"))
+    largest = F.max(F.struct("size", "group", "held"))
+    mixed = sizes.groupBy("shingle").agg(
+        largest["group"].alias("main"), F.sum("size").alias("size"), F.sum("held").alias("held"), (F.sum("held") - largest["held"]).alias("outside"), F.count("*").alias("groups")
+    )
+    rows = store(rows.join(mixed.where("groups > 1").drop("groups"), "shingle"), "apart")
+
+    # short columns: all pairs of different groups
+    short = rows.where(F.col("size") <= LISTED).select("shingle", "node", "n", "place", "group").join(sketches.drop("n"), "node")
+    other = short.select("shingle", "node", "n", "place", "group", "sketch")
     other = other.toDF("shingle", "other", "other_n", "other_place", "other_group", "other_sketch")
-    new = (F.col("group") != F.col("other_group")) & ((F.col("other_group") == F.col("main")) | (F.col("node") > F.col("other")))
-    pairs = rows.where("group != main").join(other, "shingle").where(new & _may_link(percent) & _sketches_agree(percent))
-    rest = linked(pairs.select(F.greatest("node", "other").alias("u"), F.least("node", "other").alias("v")).distinct())
+    new = (F.col("node") > F.col("other")) & (F.col("group") != F.col("other_group"))
+    pairs = short.join(other, "shingle").where(new & _may_link(percent) & _sketches_agree(percent))
+    listed = linked(pairs.select(F.col("node").alias("u"), F.col("other").alias("v")).distinct())
+
+    # long columns: whoever is outside the largest group (down) and all documents (across), in tiles
+    long = rows.where(F.col("size") > LISTED).withColumns({"down": F.ceil(F.col("outside") / TILE), "across": F.ceil(F.col("held") / TILE)})
+    long = long.withColumns({"i": F.when(F.col("group") != F.col("main"), F.pmod(F.xxhash64("node"), "down")), "j": F.pmod(F.xxhash64("node"), "across")})
+    in_row = F.when(F.col("i").isNull(), F.array().cast("array<long>")).otherwise(
+        F.transform(F.sequence(F.lit(0).cast("long"), F.col("across") - 1), lambda j: F.col("i") * F.col("across") + j)
+    )
+    in_column = F.transform(F.sequence(F.lit(0).cast("long"), F.col("down") - 1), lambda i: i * F.col("across") + F.col("j"))
+    tiles = long.select("shingle", "node", "group", "i", "j", "across", F.explode(F.array_union(in_row, in_column)).alias("tile"))
+    tiles = tiles.select(
+        "shingle", "tile", "node", "group",
+        F.coalesce(F.col("i") == F.floor(F.col("tile") / F.col("across")), F.lit(False)).alias("down"),
+        (F.col("j") == F.col("tile") % F.col("across")).alias("across"),
+    )
+
+    def multiply(tile: pa.Table) -> pa.Table:
+        node, group, down, across = (tile[name].to_numpy() for name in ("node", "group", "down", "across"))
+        sets = tile["shingles"].combine_chunks()
+        found = connecting_links(sets, group, np.flatnonzero(down), np.flatnonzero(across), percent)
+        u, v = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"u": node[u], "v": node[v]})
+
+    full = full_sets(long.select("node").distinct())
+    multiplied = store(tiles.join(full, "node").groupBy("shingle", "tile").applyInArrow(multiply, "u long, v long"), "links")
 
-    members = connected_components(links.union(rest))
-    discard(rows, shared, with_leader, keys)
+    members = connected_components(links.union(listed).union(multiplied))
+    discard(rows, full, shared, keys)
     labelled = sets.select("doc_id", "node", "n").join(members, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return labelled.join(smallest, "component", "left").select(

@@ -230,6 +230,40 @@ def test_ngram_groups_equal_brute_force(docs, empty):
     assert ngram_join.similar_documents(empty).count() == 0
 
 
+def test_large_groups_near_the_threshold_make_few_pairs(spark, monkeypatch):
+    rng = random.Random(5)
+    words, texts = passage(rng, 200).split(), []
+    for i in range(300):  # two texts with three changed words each link only if some of these are neighbours
+        own = list(words)
+        for n, at in enumerate(rng.sample(range(200), 3)):
+            own[at] = f"own{i}x{n}"
+        texts.append(own)
+    sets = [{tuple(own[i : i + 4]) for i in range(197)} for own in texts]
+    component = list(range(300))
+    for a in range(300):
+        for b in range(a):
+            if component[a] != component[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                old, new = sorted((component[a], component[b]), reverse=True)
+                component = [new if c == old else c for c in component]
+    assert 10 < len(set(component)) < 290
+    docs = spark.createDataFrame([(i, " ".join(own)) for i, own in enumerate(texts)], "doc_id long, text string").repartition(3)
+    compared, store = [], ngram_join.store
+
+    def counting(df, label):
+        written = store(df, label)
+        if label == "pairs":
+            compared.append(written.count())
+        return written
+
+    monkeypatch.setattr(ngram_join, "store", counting)
+    for tile in (ngram_join.TILE, 10_000):
+        monkeypatch.setattr(ngram_join, "TILE", tile)
+        compared.clear()
+        found = {r["doc_id"]: r["component_id"] for r in ngram_join.similar_documents(docs).collect()}
+        assert found == dict(enumerate(component))
+        assert sum(compared) < 3 * len(texts)
+
+
 def test_rows_without_an_id_connect_others(spark):
     words = passage(random.Random(8), 200).split()
     # the first and the last text have too little in common to link with each other
