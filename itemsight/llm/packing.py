@@ -23,6 +23,8 @@ from itemsight.llm.common import number_in_groups, read_table, store, tokenizer_
 from itemsight.llm.word_tokens import word_ids
 
 SEQUENCE_TOKENS = 4096
+#: Bytes of token ids from which a worker passes its pieces on.
+HELD_BYTES = 4_000_000
 
 
 class Slots(NamedTuple):
@@ -104,20 +106,31 @@ def token_pieces(
     A null text has the end id alone; of the other columns only the string
     column ``kind`` is kept, if given."""
 
+    def table(rows: list[tuple], pieces: list[bytes]) -> pa.RecordBatch:
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 5 + [pa.string()] * bool(kind))]
+        if with_ids:
+            ends = np.cumsum([0] + [len(piece) // 4 for piece in pieces])
+            columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(pieces), "<i4"))))
+        return pa.RecordBatch.from_arrays(columns, names)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, end = word_ids(tokenizer), np.array([end_id], "<u4").tobytes()
+        rows, pieces, held = [], [], 0
         for batch in batches:
-            rows = []
-            kinds = [(of,) for of in batch[2].to_pylist()] if kind else [()] * len(batch)
-            for key, text, of in zip(batch[0].to_pylist(), batch[1], kinds):
-                ids = words.encode(text.as_py()) + end
+            for i in range(len(batch)):
+                key, text, *of = (column[i].as_py() for column in batch.columns)
+                ids = words.encode(text) + end
                 for a in range(0, len(ids), 4 * capacity):
                     piece = ids[a : a + 4 * capacity]
-                    row = (key, a // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, *of)
-                    rows.append((*row, np.frombuffer(piece, "<i4")) if with_ids else row)
-            if rows:
-                types = [pa.int64()] * 5 + [pa.string()] * bool(kind) + [pa.list_(pa.int32())] * with_ids
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+                    rows.append((key, a // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, *of))
+                    held += len(piece)
+                    if with_ids:
+                        pieces.append(piece)
+                    if held >= HELD_BYTES:
+                        yield table(rows, pieces)
+                        rows, pieces, held = [], [], 0
+        if rows:
+            yield table(rows, pieces)
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + [kind] * bool(kind) + ["ids"] * with_ids
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + f", `{kind}` string" * bool(kind) + ", ids array<int>" * with_ids
@@ -128,8 +141,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: i
                    kind: str | None = None) -> DataFrame:
     """The pieces of all documents with their sequence and offset; documents
     that differ in the column ``kind`` never share a sequence."""
-    pieces = store(token_pieces(docs, tokenizer, end_id, capacity, with_ids, kind=kind), "pieces")
-    return pack_pieces(pieces, ["doc_id", "start", "ids_crc32"], capacity, kind)
+    pieces = token_pieces(docs, tokenizer, end_id, capacity, with_ids, kind=kind)
+    order = ["doc_id", "start", "ids_crc32"]
+    if not with_ids:
+        return pack_pieces(store(pieces, "pieces"), order, capacity, kind)
+    # pieces of one length are ranked without their ids, which would fill the task that ranks many long ones
+    pieces = store(pieces.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
+    packed = pack_pieces(pieces.drop("ids"), order, capacity, kind).join(pieces.select("_piece", "ids"), "_piece")
+    return packed.select(*pieces.drop("_piece").columns, "offset", "sequence_id")
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:

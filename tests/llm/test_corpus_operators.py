@@ -11,8 +11,10 @@ import random
 import re
 import zlib
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -144,6 +146,17 @@ def test_packing_places_every_id_once(docs, empty):
     assert packing.pack_documents(empty, word_tokenizer()).count() == 0
 
 
+def test_packing_passes_ids_on_in_small_batches(spark):
+    docs = Mock()
+    packing.token_pieces(docs, word_tokenizer(), 2, with_ids=True)
+    cut = docs.select.return_value.mapInArrow.call_args.args[0]
+    text = passage(random.Random(4), 3000)
+    found = list(cut([pa.record_batch({"doc_id": pa.array(range(600)), "text": [text] * 600})]))
+    assert max(batch.nbytes for batch in found) < 5_000_000 < sum(batch.nbytes for batch in found)
+    ids = [*Tokenizer.from_str(word_tokenizer()).encode(text, add_special_tokens=False).ids, 2]
+    assert [i for batch in found for piece in batch["ids"].to_pylist() for i in piece] == ids * 600
+
+
 def test_histogram_packing_fills_well():
     rng = random.Random(1)
     counts = Counter(min(4096, int(rng.expovariate(1 / 700)) + 1) for _ in range(50_000))
